@@ -180,7 +180,7 @@ def version_chain(scripts: DataFrame, changes: DataFrame, carry: list[str]) -> D
         F.lit("I").alias("op"),
         F.lit(None).cast("timestamp").alias("changed_at"),
         F.lit(0).alias("_p"),
-        F.lit(dt.date(1, 1, 1)).alias("_day"),
+        F.make_date(F.lit(1), F.lit(1), F.lit(1)).alias("_day"),
         *carry,
     )
     feed = changes.select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rulebook.operators import analytics, audit, extract, render, repair
 from rulebook.settings import DEFAULT_FORMAT, ScriptFormat
 from rulebook.sinks import files
-from rulebook.sinks.tables import new_run_folder, publish, read_current
+from rulebook.sinks.tables import new_run_folder, publish, read_current, work_root
 
 # Token searched by the impact report: an account-number column.
 IMPACT_TOKEN = "acct_no"
@@ -171,6 +171,7 @@ def repair_to_fixpoint(spark: SparkSession, tables_dir: str, max_passes: int = 1
     Each pass only touches scripts that have not converged; the state is
     checkpointed between passes so the plan does not grow with the passes.
     """
+    work_root(spark)
     state = extract.parse_scripts(read_corpus(spark, tables_dir)).select(
         "script_id", F.col("text").alias("cur"), F.lit(None).cast("int").alias("passes")
     )

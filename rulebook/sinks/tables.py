@@ -11,6 +11,7 @@ that no reader looks at.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -21,14 +22,22 @@ COMMITS = "_commits"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints and job outputs."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    """The shared folder the session names for checkpoints and job outputs.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    A session running on a local master without one gets a fresh folder of
+    its own; on a cluster the setting is required, since a machine-local
+    folder would not survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="rulebook-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
