@@ -46,11 +46,17 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/rulebook/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, root: str, write: Callable[[DataFrameWriter, str], None] | None = None) -> str:
+def publish(
+    df: DataFrame,
+    root: str,
+    write: Callable[[DataFrameWriter, str], None] | None = None,
+    batch_id: int | None = None,
+) -> str:
     """Write ``df`` as a new version of the table at ``root`` and commit it.
 
     ``write`` receives the writer and the version folder; the default writes
-    Parquet. Returns the version folder.
+    Parquet. ``batch_id`` records which stream micro-batch produced the
+    version (see :func:`committed_batch`). Returns the version folder.
     """
     spark = df.sparkSession
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -60,21 +66,39 @@ def publish(df: DataFrame, root: str, write: Callable[[DataFrameWriter, str], No
         writer.parquet(folder)
     else:
         write(writer, folder)
-    commit = spark.createDataFrame([(version, folder)], "version string, folder string").withColumn(
-        "committed_at", F.current_timestamp()
-    )
+    commit = spark.createDataFrame(
+        [(version, folder, batch_id)], "version string, folder string, batch_id bigint"
+    ).withColumn("committed_at", F.current_timestamp())
     commit.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
     return folder
 
 
-def current_folder(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest committed version, or None before the first commit."""
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        commits = spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
+        return spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
+
+
+def committed_batch(spark: SparkSession, root: str) -> int | None:
+    """Greatest stream micro-batch id committed to the table at ``root``, if any.
+
+    A stream that replays a batch after a failure skips the write when the
+    batch was already committed, so every batch lands exactly once.
+    """
+    commits = _commits(spark, root)
+    if commits is None:
+        return None
+    return commits.agg(F.max("batch_id")).first()[0]
+
+
+def current_folder(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version, or None before the first commit."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return None
     row = commits.agg(F.max_by("folder", "version").alias("f")).first()
     return None if row is None else row["f"]
 
