@@ -11,21 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebook.operators import analytics, audit, extract, render, repair
+from rulebook.operators import analytics, audit, classify, extract, render, repair, similarity
 from rulebook.settings import DEFAULT_FORMAT, ScriptFormat
 from rulebook.sinks import files
+from rulebook.sources.tables import read_table, spread
 from rulebook.sinks.tables import new_run_folder, publish, read_current, work_root
 
 # Token searched by the impact report: an account-number column.
 IMPACT_TOKEN = "acct_no"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
 def read_corpus(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
-    return read_table(spark, tables_dir, "scripts").select("script_id", "text", *extra)
+    return spread(read_table(spark, tables_dir, "scripts").select("script_id", "text", *extra), "script_id")
 
 
 def parsed_corpus(spark: SparkSession, tables_dir: str, *extra: str, fmt: ScriptFormat = DEFAULT_FORMAT) -> DataFrame:
@@ -301,3 +298,18 @@ def rules_mentioning_token(spark: SparkSession, tables_dir: str, token: str = IM
 
 def review_sample_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.sample_rules(parsed_corpus(spark, tables_dir, "system"))
+
+
+def near_duplicate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.near_duplicate_rules(parsed_corpus(spark, tables_dir))
+
+
+def rule_clone_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work_root(spark)
+    return similarity.clone_families(parsed_corpus(spark, tables_dir))
+
+
+def predict_check_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill missing check types from SQL and notes; returns predictions for rules without one."""
+    work_root(spark)
+    return classify.predict_check_type(parsed_corpus(spark, tables_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rulebook.operators import audit, extract, feed, repair
 from rulebook.plans import incremental
-from rulebook.plans.corpus import read_table
+from rulebook.sources.tables import read_table, spread
 from rulebook.sinks.tables import new_run_folder, publish, read_current
 
 # Instant of the time-travel report.
@@ -17,11 +17,11 @@ AS_OF_INSTANT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "script_changes").select(*feed.FEED_COLUMNS)
+    return spread(read_table(spark, tables_dir, "script_changes").select(*feed.FEED_COLUMNS), "script_id")
 
 
 def read_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "scripts").select("script_id", "text", "updated_at")
+    return spread(read_table(spark, tables_dir, "scripts").select("script_id", "text", "updated_at"), "script_id")
 
 
 def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

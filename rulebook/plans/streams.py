@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebook.plans.corpus import read_table
+from rulebook.plans.feed import read_scripts
 from rulebook.sinks.tables import new_run_folder, read_current
 from rulebook.streaming import jobs
 from rulebook.streaming.merge import current_rows
@@ -27,7 +27,7 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "scripts").select("script_id", "text", "updated_at")
+    return read_scripts(spark, tables_dir)
 
 
 def stream_dedupe_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
