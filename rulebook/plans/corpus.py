@@ -59,8 +59,7 @@ def rule_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the nested rules table and return it as read back."""
     root = new_run_folder(spark, "rules_table")
-    publish(extract.rules_table(parsed_corpus(spark, tables_dir)), root)
-    return read_current(spark, root)
+    return spark.read.parquet(publish(extract.rules_table(parsed_corpus(spark, tables_dir)), root))
 
 
 # Audits and repairs
@@ -94,9 +93,9 @@ def code_remap_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the old-to-new code mapping next to the repaired scripts; return it."""
     root = new_run_folder(spark, "code_remap")
     repaired = repaired_corpus(spark, tables_dir)
-    publish(repair.code_remap_table(repaired), f"{root}/code_remap")
+    mapping = publish(repair.code_remap_table(repaired), f"{root}/code_remap")
     files.write_scripts_table(repair.assemble_scripts(repaired), f"{root}/repaired_scripts")
-    return read_current(spark, f"{root}/code_remap")
+    return spark.read.parquet(mapping)
 
 
 def rule_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from rulebook.operators import audit, extract, feed, repair
 from rulebook.plans import incremental
 from rulebook.sources.tables import read_table, spread
-from rulebook.sinks.tables import new_run_folder, publish, read_current
+from rulebook.sinks.tables import new_run_folder, publish, work_root
 
 # Instant of the time-travel report.
 AS_OF_INSTANT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "script_changes").select(*feed.FEED_COLUMNS), "script_id")
+    return spread(read_table(spark, tables_dir, "script_changes").select(*feed.FEED_COLUMNS), "change_id")
 
 
 def read_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,22 +31,19 @@ def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the deduplicated feed and return it; a rerun publishes the same rows."""
     root = new_run_folder(spark, "deduped_feed")
-    publish(feed.dedupe_feed(read_changes(spark, tables_dir)), root)
-    return read_current(spark, root)
+    return spark.read.parquet(publish(feed.dedupe_feed(read_changes(spark, tables_dir)), root))
 
 
 def compact_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the compacted feed (last change per script) and return it."""
     root = new_run_folder(spark, "compacted_feed")
-    publish(feed.compact_feed(read_changes(spark, tables_dir)), root)
-    return read_current(spark, root)
+    return spark.read.parquet(publish(feed.compact_feed(read_changes(spark, tables_dir)), root))
 
 
 def apply_script_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the whole feed into the corpus table; return the current scripts."""
     root = new_run_folder(spark, "current_corpus")
-    publish(feed.apply_changes(read_scripts(spark, tables_dir), read_changes(spark, tables_dir)), root)
-    return read_current(spark, root)
+    return spark.read.parquet(publish(feed.apply_changes(read_scripts(spark, tables_dir), read_changes(spark, tables_dir)), root))
 
 
 def current_scripts_as_of(spark: SparkSession, tables_dir: str, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:
@@ -106,8 +103,17 @@ def _version_stats(df: DataFrame) -> DataFrame:
 
 
 def _chain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scripts = _version_stats(read_scripts(spark, tables_dir).select("script_id", "text"))
-    changes = _version_stats(feed.dedupe_feed(read_changes(spark, tables_dir)).select("change_id", "script_id", "op", "changed_at", "text"))
+    """Every version with its predecessor's statistics.
+
+    The per-version statistics are small (counts and one status per rule) and
+    are read several times by the chunked window, so they are checkpointed to
+    the shared folder once instead of parsing every text again per read.
+    """
+    work_root(spark)
+    scripts = _version_stats(read_scripts(spark, tables_dir).select("script_id", "text")).checkpoint()
+    changes = _version_stats(
+        feed.dedupe_feed(read_changes(spark, tables_dir)).select("change_id", "script_id", "op", "changed_at", "text")
+    ).checkpoint()
     return feed.version_chain(scripts, changes, ["total", "active", "statuses"])
 
 
@@ -196,6 +202,7 @@ def stats_as_of_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     running = per_bucket.withColumn("best", F.max_by("w", "w.v").over(upto))
     running = running.withColumn("prev", F.lag("best").over(Window.partitionBy("script_id").orderBy("bucket")))
 
+    work_root(spark)
     base = text_summary(read_scripts(spark, tables_dir), "script_id").select(
         "script_id",
         F.struct(
@@ -204,7 +211,7 @@ def stats_as_of_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("active"),
             F.col("code_findings").alias("codes"),
         ).alias("base"),
-    )
+    ).checkpoint()
     zero = F.struct(*[F.lit(0).cast("bigint").alias(f) for f in STAT_FIELDS])
     before = F.coalesce(F.col("prev.x"), F.col("base"), zero)
     deltas = (
@@ -235,5 +242,16 @@ def stats_as_of_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_repair_since_last_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repair only scripts touched by changes received after the last good run's watermark."""
-    return incremental.touched_repairs(read_scripts(spark, tables_dir), read_changes(spark, tables_dir), read_runs(spark, tables_dir))
+    """Repair only scripts touched by changes received after the last good run's watermark.
+
+    Upserts and deletes them in a repaired-scripts table, then appends this
+    run's record to the run log; returns the touched scripts.
+    """
+    root = new_run_folder(spark, "incremental_repair")
+    return incremental.run_incremental_repair(
+        read_scripts(spark, tables_dir),
+        read_changes(spark, tables_dir),
+        read_runs(spark, tables_dir),
+        f"{root}/repaired_scripts",
+        f"{root}/run_log",
+    )

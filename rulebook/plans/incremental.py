@@ -58,7 +58,10 @@ def run_incremental_repair(
     """One incremental run: upsert and delete in the output table, then log the run.
 
     ``runs`` is the run log so far (the given table plus records this job
-    appended under ``run_log_root``). Returns this run's touched rows.
+    appended under ``run_log_root``). The run record, whose watermark is the
+    latest arrival in the feed, is appended only after the output table is
+    committed. An output folder without a committed table is started from
+    the repair of the whole current corpus. Returns this run's touched rows.
     """
     spark = scripts.sparkSession
     started = dt.datetime.now(dt.timezone.utc)
@@ -66,7 +69,9 @@ def run_incremental_repair(
     result = touched_repairs(scripts, changes, runs, fix_deadlines)
     previous = current_folder(spark, output_root)
     if previous is None:
-        merged = result.where(~F.col("deleted")).select("script_id", "repaired_text")
+        # No earlier output to update: start the table from the whole current corpus.
+        current = feed.apply_changes(scripts, changes).select("script_id", "text")
+        merged = repair.repair_rules(extract.parse_scripts(current), fix_deadlines=fix_deadlines).select("script_id", "repaired_text")
     else:
         old = spark.read.parquet(previous).join(result.select("script_id"), "script_id", "left_anti")
         merged = old.unionByName(result.where(~F.col("deleted")).select("script_id", "repaired_text"))

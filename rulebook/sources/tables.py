@@ -19,9 +19,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned by ``key`` when it has fewer partitions than the session has cores."""
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned by ``keys`` when it has fewer partitions than the session has cores.
+
+    Choose keys that do not concentrate: a change id rather than the script
+    it changes, since one script may receive a large share of all changes.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key)
+    return df.repartition(cores, *keys)

@@ -340,3 +340,30 @@ def test_rerun_gives_same_tables(spark, any_tables):
     ing = got(landing.ingest_script_files(spark, any_tables))
     assert got(landing.ingest_script_files(spark, any_tables)) == ing
     assert Counter(r[0] for r in ing).most_common(1)[0][1] == 1
+
+
+def test_incremental_run_updates_table_then_logs(spark, any_tables, tables):
+    import tempfile
+
+    from rulebook.plans import incremental
+
+    s, c, _, r = tables
+    root = tempfile.mkdtemp(prefix="incremental-")
+    scripts = spark.read.parquet(f"{any_tables}/scripts.parquet").select("script_id", "text", "updated_at")
+    changes = spark.read.parquet(f"{any_tables}/script_changes.parquet")
+    runs = spark.read.parquet(f"{any_tables}/repair_runs.parquet")
+    first = incremental.run_incremental_repair(scripts, changes, runs, f"{root}/out", f"{root}/log")
+    touched = {row.script_id for row in first.collect()}
+    d = distinct_changes(c)
+    cur = apply(s, d)
+    out = {row.script_id: row.repaired_text for row in spark.read.parquet(f"{root}/out").collect()}
+    assert out == {sid: brute.repair(text)[0] for sid, (text, _) in cur.items()}
+    log = spark.read.parquet(f"{root}/log").collect()
+    assert len(log) == 1 and log[0].status == "succeeded" and ts(log[0].watermark) == ts(d.received_at.max())
+    # The next run, reading the appended record, finds nothing new.
+    runs2 = runs.unionByName(spark.read.parquet(f"{root}/log"))
+    second = incremental.run_incremental_repair(scripts, changes, runs2, f"{root}/out", f"{root}/log")
+    assert second.count() == 0
+    again = {row.script_id: row.repaired_text for row in spark.read.parquet(incremental.current_folder(spark, f"{root}/out")).collect()}
+    assert again == out
+    assert touched
