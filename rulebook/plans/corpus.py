@@ -15,7 +15,7 @@ from rulebook.operators import analytics, audit, classify, extract, render, repa
 from rulebook.settings import DEFAULT_FORMAT, ScriptFormat
 from rulebook.sinks import files
 from rulebook.sources.tables import read_table, spread
-from rulebook.sinks.tables import new_run_folder, publish, read_current, work_root
+from rulebook.sinks.tables import new_run_folder, publish, work_root
 
 # Token searched by the impact report: an account-number column.
 IMPACT_TOKEN = "acct_no"
@@ -189,22 +189,38 @@ def repair_to_fixpoint(spark: SparkSession, tables_dir: str, max_passes: int = 1
     )
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when two frames hold the same rows, repeats included."""
+    cols = a.columns
+    return a.select(*cols).exceptAll(b.select(*cols)).isEmpty() and b.select(*cols).exceptAll(a.select(*cols)).isEmpty()
+
+
 def write_repaired_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Persist repaired scripts as one file per script and as a table; read the files back."""
+    """Persist repaired scripts as a table and as one file per script; check the files read back.
+
+    The files are written from the committed table, so the corpus is parsed
+    once, and the job fails if reading the files back does not give the
+    table's exact texts.
+    """
     root = new_run_folder(spark, "repaired_scripts")
-    scripts = repair.assemble_scripts(repaired_corpus(spark, tables_dir))
-    files.write_scripts_table(scripts, f"{root}/table")
-    files.write_scripts_as_files(scripts, f"{root}/files")
-    return files.read_scripts_from_files(spark, f"{root}/files")
+    table = spark.read.parquet(files.write_scripts_table(repair.assemble_scripts(repaired_corpus(spark, tables_dir)), f"{root}/table"))
+    files.write_scripts_as_files(table, f"{root}/files")
+    back = files.read_scripts_from_files(spark, f"{root}/files")
+    if not same_rows(back, table):
+        raise RuntimeError(f"scripts read back from {root}/files differ from the table written")
+    return back
 
 
 def write_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Persist the catalog as CSV and as a table; read the CSV back."""
+    """Persist the catalog as a table and as CSV; check the CSV reads back to the same rows."""
     root = new_run_folder(spark, "catalog_csv")
     catalog = render.rule_catalog(render.with_catalog(repaired_corpus(spark, tables_dir)))
-    publish(catalog, f"{root}/table")
-    files.write_catalog_csv(catalog, f"{root}/csv")
-    return files.read_catalog_csv(spark, f"{root}/csv")
+    table = spark.read.parquet(publish(catalog, f"{root}/table"))
+    files.write_catalog_csv(table, f"{root}/csv")
+    back = files.read_catalog_csv(spark, f"{root}/csv")
+    if not same_rows(back, table):
+        raise RuntimeError(f"catalog read back from {root}/csv differs from the table written")
+    return back
 
 
 def catalog_workbook_per_script(spark: SparkSession, tables_dir: str) -> DataFrame:
