@@ -77,6 +77,7 @@ def test_hot_tokens_are_split_exactly(spark):
     sets = spark.createDataFrame([(f"g{i}", sorted(t)) for i, (_, t) in enumerate(rows)], "sig string, tokens array<string>")
     plain = {tuple(r)[:2]: r.similarity for r in similarity.similar_token_sets(sets, 0.6, hot_group=10_000).collect()}
     split = {tuple(r)[:2]: r.similarity for r in similarity.similar_token_sets(sets, 0.6, hot_group=2).collect()}
+    deeper = {tuple(r)[:2]: r.similarity for r in similarity.similar_token_sets(sets, 0.6, hot_group=2, max_depth=3).collect()}
     expected = {}
     for i, (_, a) in enumerate(rows):
         for j, (_, b) in enumerate(rows):
@@ -87,6 +88,7 @@ def test_hot_tokens_are_split_exactly(spark):
                     expected[(ga, gb)] = s
     assert plain == expected
     assert split == expected
+    assert deeper == expected
 
 
 def test_clone_families_match_union_find(spark, any_tables):
