@@ -9,7 +9,9 @@ from rulebook.operators import audit, extract, render, repair
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as EXPLAIN prints it."""
+    df.createOrReplaceTempView("plan_under_test")
+    return df.sparkSession.sql("EXPLAIN SELECT * FROM plan_under_test").first()[0]
 
 
 def test_extraction_and_repair_have_no_shuffle_and_no_python(spark):
