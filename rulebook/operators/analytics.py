@@ -202,3 +202,23 @@ def sample_rules(parsed: DataFrame, fraction: float = 0.01, seed: int = 17) -> D
 def status_of(rules: Column) -> Column:
     """Array of the status values of a rule array, in rule order."""
     return F.transform(rules, lambda r: r["status"])
+
+
+def findings_by_owner(repaired: DataFrame) -> DataFrame:
+    """Per script maintainer (scripts.owner, null its own group): what the repair would change.
+
+    scripts, rules, code findings (all and missing codes), parameter findings
+    and scripts whose text the repair changes, so fixes can be routed to the
+    people who maintain the scripts. Counts are taken inside each script's
+    row first, so the shuffle carries one row per script.
+    """
+    s = script_summary(repaired)
+    per = repaired.select("owner", *[v.alias(k) for k, v in s.items()])
+    return per.groupBy("owner").agg(
+        F.count("*").cast("bigint").alias("scripts"),
+        F.sum("total_rules").cast("bigint").alias("total_rules"),
+        F.sum("code_findings").cast("bigint").alias("code_findings"),
+        F.sum("missing_codes").cast("bigint").alias("missing_codes"),
+        F.sum("param_findings").cast("bigint").alias("param_findings"),
+        F.count_if("text_changed").cast("bigint").alias("scripts_to_repair"),
+    )

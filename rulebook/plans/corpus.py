@@ -242,6 +242,10 @@ def corpus_health_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.corpus_health_by_system(repaired_corpus(spark, tables_dir, "system"))
 
 
+def findings_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.findings_by_owner(repaired_corpus(spark, tables_dir, "owner"))
+
+
 def active_rules_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.active_rules_by_system(parsed_corpus(spark, tables_dir, "system"))
 
