@@ -255,3 +255,33 @@ def incremental_repair_since_last_run(spark: SparkSession, tables_dir: str) -> D
         f"{root}/repaired_scripts",
         f"{root}/run_log",
     )
+
+
+def daily_script_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per script and UTC day of changes: its state at the end of that day.
+
+    The day's last change (changed_at, then change_id; redelivered rows once)
+    decides: a delete gives deleted true and zeros; otherwise the rule count
+    and the code and deadline-parameter findings of that version's text.
+    Only the winning version of each (script, day) is parsed; the winner is
+    chosen with ``max_by``, combined on the map side, so a script changed very
+    often still sends one row per input partition and day.
+    """
+    changes = feed.dedupe_feed(read_changes(spark, tables_dir)).withColumn("day", F.to_date("changed_at"))
+    version = F.struct("changed_at", "change_id")
+    last = changes.groupBy("script_id", "day").agg(
+        F.count("*").cast("bigint").alias("changes"),
+        F.max_by(F.struct("op", "text"), version).alias("_last"),
+    )
+    live = last.select("script_id", "day", "changes", (F.col("_last.op") == "D").alias("deleted"), F.col("_last.text").alias("text"))
+    summary = text_summary(live.withColumn("_key", F.struct("script_id", "day")), "_key", "changes", "deleted")
+    dead = F.col("deleted")
+    return summary.select(
+        F.col("_key.script_id").alias("script_id"),
+        F.col("_key.day").alias("day"),
+        "changes",
+        "deleted",
+        F.when(dead, F.lit(0)).otherwise(F.col("total")).cast("bigint").alias("total_rules"),
+        F.when(dead, F.lit(0)).otherwise(F.col("code_findings")).cast("bigint").alias("code_findings"),
+        F.when(dead, F.lit(0)).otherwise(F.col("param_findings")).cast("bigint").alias("param_findings"),
+    )

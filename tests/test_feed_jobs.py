@@ -367,3 +367,18 @@ def test_incremental_run_updates_table_then_logs(spark, any_tables, tables):
     again = {row.script_id: row.repaired_text for row in spark.read.parquet(incremental.current_folder(spark, f"{root}/out")).collect()}
     assert again == out
     assert touched
+
+
+def test_daily_script_findings(spark, any_tables, tables):
+    _, c, _, _ = tables
+    d = distinct_changes(c).copy()
+    d["day"] = d.changed_at.map(lambda t: ts(t).date())
+    expected = []
+    for (sid, day), g in d.groupby(["script_id", "day"]):
+        last = g.sort_values(["changed_at", "change_id"]).iloc[-1]
+        if last.op == "D":
+            expected.append((sid, day, len(g), True, 0, 0, 0))
+        else:
+            _, codes, params = brute.repair(last.text)
+            expected.append((sid, day, len(g), False, len(brute.parse(last.text)["rules"]), len(codes), len(params)))
+    assert got(jobs.daily_script_findings(spark, any_tables)) == srt(expected)
