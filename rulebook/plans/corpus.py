@@ -110,18 +110,30 @@ def repair_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.repair_diff(repaired_corpus(spark, tables_dir))
 
 
+# Rule fields the outputs of the repair job are derived from.
+REPAIR_OUTPUT_FIELDS = ("rule_seq", "code", "status", "deadline", "expected_code", "code_usable", "renumbered", "new_code", "param_changed", "cells")
+
+
 def run_repair(scripts: DataFrame, out_root: str, fix_deadlines: bool = True) -> dict[str, str]:
     """The end-to-end repair job over a corpus table.
 
-    Parses every script once and writes the nested per-script rule table;
-    the statistics, both finding tables, the repaired scripts and the catalog
-    are all derived from that written table, so the parse is not repeated
-    per output. Content never fails the job: malformed scripts become
-    findings or pass through. Returns the written folders by output name.
+    Parses every script once and writes a per-script table holding the
+    repaired text and, per rule, only the fields the outputs need; the
+    statistics, both finding tables, the repaired scripts and the catalog are
+    all derived from that written table, so the parse is not repeated per
+    output and the intermediate stays close to the size of the corpus.
+    Content never fails the job: malformed scripts become findings or pass
+    through. Returns the written folders by output name.
     """
     spark = scripts.sparkSession
     repaired = render.with_catalog(repair.repair_rules(extract.parse_scripts(scripts), fix_deadlines=fix_deadlines))
-    out = {"rules": publish(repaired, f"{out_root}/rules")}
+    lean = repaired.select(
+        "script_id",
+        "n_rules",
+        "repaired_text",
+        F.transform("rules", lambda r: F.struct(*[r[f].alias(f) for f in REPAIR_OUTPUT_FIELDS])).alias("rules"),
+    )
+    out = {"rules": publish(lean, f"{out_root}/rules")}
     rules = spark.read.parquet(out["rules"])
     out["stats"] = publish(audit.rule_stats(rules), f"{out_root}/stats")
     out["code_findings"] = publish(audit.audit_codes(rules), f"{out_root}/code_findings")
