@@ -65,6 +65,14 @@ def stream_repair_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_rows(spark, f"{root}/repaired").select("script_id", "repaired_text")
 
 
+def stream_catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The long rule catalog of every current script, kept up to date from the feed."""
+    root = new_run_folder(spark, "stream_catalog_changes")
+    query = jobs.catalog_stream(_scripts(spark, tables_dir), _feed(spark, tables_dir), f"{root}/catalog", f"{root}/checkpoint")
+    query.awaitTermination()
+    return current_rows(spark, f"{root}/catalog").select("script_id", F.inline("catalog"))
+
+
 def stream_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_folder(spark, "stream_landed_files")
     files = read_landed_table_stream(spark, tables_dir, glob=FILES_FILE)

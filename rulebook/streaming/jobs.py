@@ -9,8 +9,8 @@ by exactly one committed micro-batch.
   seen in state (no watermark), so a copy delivered however late is dropped.
 * Hourly counts keep one count per (hour, op) in state and never drop late
   changes; each batch's updated counts are merged into a counts table.
-* Current statistics, current repaired scripts and landed-file statistics
-  are latest-version tables (:mod:`rulebook.streaming.merge`): each batch
+* Current statistics, current repaired scripts, current catalogs and
+  landed-file statistics are latest-version tables (:mod:`rulebook.streaming.merge`): each batch
   picks the newest change per script, computes its result for those scripts
   only, and merges by version, so late or repeated changes never override
   newer ones and deletes stay deleted.
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rulebook.operators import audit, extract, repair
+from rulebook.operators import audit, extract, render, repair
 from rulebook.sinks.tables import current_folder, publish
 from rulebook.sources.landed import content_status, decode_content, script_id_of_path
 from rulebook.functions.text import normalize_text
@@ -128,6 +128,20 @@ def _with_repaired_text(df: DataFrame) -> DataFrame:
     )
 
 
+def _with_catalog(df: DataFrame) -> DataFrame:
+    catalogued = render.with_catalog(repair.repair_rules(extract.parse_scripts(df)))
+    cells = F.flatten(
+        F.transform(
+            "rules",
+            lambda r: F.transform(
+                r["cells"],
+                lambda c: F.struct(r["rule_seq"].alias("rule_seq"), c["col_pos"].alias("col_pos"), c["key"].alias("key"), c["value"].alias("value")),
+            ),
+        )
+    )
+    return catalogued.select("script_id", "_version", "deleted", "updated_at", F.when(~F.col("deleted"), cells).alias("catalog"))
+
+
 def _current_scripts_stream(
     scripts: DataFrame,
     changes: DataFrame,
@@ -159,6 +173,15 @@ def repair_stream(scripts: DataFrame, changes: DataFrame, root: str, checkpoint:
     return _current_scripts_stream(scripts, changes, root, checkpoint, _with_repaired_text)
 
 
+def catalog_stream(scripts: DataFrame, changes: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Keep every current script's long rule catalog in the table at ``root``.
+
+    A script's cells are one nested row, so a new version replaces all of its
+    cells at once and a delete removes them.
+    """
+    return _current_scripts_stream(scripts, changes, root, checkpoint, _with_catalog)
+
+
 def _landed_stats(df: DataFrame) -> DataFrame:
     content = F.col("_version.content")
     status = content_status(content)

@@ -38,6 +38,12 @@ def test_stream_stats_and_repair_equal_batch(spark, any_tables):
     assert same(streams.stream_repair_changes(spark, any_tables), repaired.select("script_id", "repaired_text"))
 
 
+def test_stream_catalog_equals_batch(spark, any_tables):
+    current = feed.apply_script_changes(spark, any_tables).select("script_id", "text")
+    catalog = corpus.render.rule_catalog(corpus.render.with_catalog(corpus.repair.repair_rules(corpus.extract.parse_scripts(current))))
+    assert same(streams.stream_catalog_changes(spark, any_tables), catalog)
+
+
 def test_stream_landed_equals_batch(spark, any_tables):
     accepted = landing.ingest_script_files(spark, any_tables)
     stats = corpus.audit.rule_stats(corpus.extract.parse_scripts(accepted.select("script_id", "text")))
