@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rulebook.functions.time import utc_day
 from rulebook.functions.windows import fill_forward_by_chunks, lag_by_chunks, suffix_min_by_chunks
 
 FEED_COLUMNS = ["change_id", "script_id", "op", "text", "author", "changed_at", "received_at"]
@@ -78,8 +79,8 @@ def compact_feed(changes: DataFrame) -> DataFrame:
 
 
 def change_counts_daily(changes: DataFrame) -> DataFrame:
-    """Distinct changes, scripts and authors per event-time UTC day and op."""
-    d = changes.select("change_id", "script_id", "op", "author", F.to_date("changed_at").alias("day")).dropDuplicates(["change_id"])
+    """Distinct changes, scripts and authors per event-time UTC day and op (any session time zone)."""
+    d = changes.select("change_id", "script_id", "op", "author", utc_day(F.col("changed_at")).alias("day")).dropDuplicates(["change_id"])
     return d.groupBy("day", "op").agg(
         F.count("*").alias("changes"),
         F.countDistinct("script_id").alias("scripts"),

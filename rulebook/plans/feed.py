@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rulebook.functions.time import utc_day
 from rulebook.operators import audit, extract, feed, repair
 from rulebook.plans import incremental
 from rulebook.sources.tables import read_table, spread
@@ -267,7 +268,7 @@ def daily_script_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     chosen with ``max_by``, combined on the map side, so a script changed very
     often still sends one row per input partition and day.
     """
-    changes = feed.dedupe_feed(read_changes(spark, tables_dir)).withColumn("day", F.to_date("changed_at"))
+    changes = feed.dedupe_feed(read_changes(spark, tables_dir)).withColumn("day", utc_day(F.col("changed_at")))
     version = F.struct("changed_at", "change_id")
     last = changes.groupBy("script_id", "day").agg(
         F.count("*").cast("bigint").alias("changes"),

@@ -382,3 +382,13 @@ def test_daily_script_findings(spark, any_tables, tables):
             _, codes, params = brute.repair(last.text)
             expected.append((sid, day, len(g), False, len(brute.parse(last.text)["rules"]), len(codes), len(params)))
     assert got(jobs.daily_script_findings(spark, any_tables)) == srt(expected)
+
+
+def test_days_are_utc_in_any_session_time_zone(spark, any_tables):
+    before = got(jobs.change_counts_daily(spark, any_tables))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        after = got(jobs.change_counts_daily(spark, any_tables))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert after == before
