@@ -9,7 +9,7 @@ restarts. The schema is explicit, so nothing is inferred from the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from rulebook.sources.landed import LANDED_SCHEMA
 
@@ -25,6 +25,16 @@ FEED_SCHEMA = StructType(
     ]
 )
 
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = StructType(
+    [
+        StructField("path", StringType(), False),
+        StructField("modificationTime", TimestampType(), False),
+        StructField("length", LongType(), False),
+        StructField("content", BinaryType()),
+    ]
+)
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -67,9 +77,16 @@ def read_landed_table_stream(
 
 
 def read_landed_files_stream(spark: SparkSession, folder: str, glob: str = "*.sql") -> DataFrame:
-    """Raw script files dropped into an inbound folder tree, as a stream of their bytes."""
+    """Raw script files dropped into an inbound folder tree, as a stream of their bytes.
+
+    Spark's file stream source reads every path once: a file rewritten in
+    place is not read again. New versions of a script must land as new
+    files (the table form of the landings, one row per landing, has no such
+    limit); the batch reader always sees the current bytes.
+    """
     stream = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .load(folder)
