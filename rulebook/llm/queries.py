@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebook.llm import byte_pairs
+from rulebook.llm import byte_pairs, leaks, quality
 from rulebook.llm import token_counts as counts
 from rulebook.sources.tables import read_table
 
@@ -44,3 +44,18 @@ def encoded_digests(documents: DataFrame, path: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return encoded_digests(read_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, also with other numbers, units or names."""
+    return leaks.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def judge_by_source(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Judge documents with their source as the host and its language part as the path."""
+    return quality.judge(documents, labels, F.col("source"), F.concat_ws("/", "source", "lang"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of low quality and of toxic language for every document, and whether to keep it."""
+    return judge_by_source(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
