@@ -124,7 +124,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Classifier:
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED)
     rows = sample.select("text", *FAULTS).mapInArrow(placed, "found array<int>, " + ", ".join(f"{n} int" for n in FAULTS)).toArrow()
     bad = np.array([rows.column(n).to_numpy() for n in FAULTS], float).T.reshape(-1, len(FAULTS))
-    rates = (bad.sum(0) + 0.5) / (len(bad) + 1)
+    rates = (bad.sum(0) + 0.01) / (len(bad) + 1)
     lists = rows.column("found").to_pylist()
     return _fitted(entries, lists, bad, rates)
 

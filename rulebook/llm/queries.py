@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebook.llm import byte_pairs, leaks, quality
+from rulebook.llm import byte_pairs, leaks, quality, repeats
 from rulebook.llm import token_counts as counts
 from rulebook.sources.tables import read_table
 
@@ -59,3 +59,9 @@ def judge_by_source(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of low quality and of toxic language for every document, and whether to keep it."""
     return judge_by_source(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes removed from every document because an earlier one has them, and a digest of the rest."""
+    left = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
