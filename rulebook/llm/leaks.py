@@ -4,6 +4,7 @@ Numbers, units and names are replaced by typed placeholders, so a question and
 its copy with other particulars become the same template. Windows of template
 words are hashed and joined; the windows that agree must lie in one line, and
 a particular that the question repeats must be replaced alike throughout.
+Sparse probes first find the few documents for which all windows are formed.
 
 Everything runs as DataFrame expressions.
 """
@@ -13,8 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rulebook.llm.staging import saved
+
 #: Words in a window.
 WINDOW = 8
+#: Words in a probe, and the distance of the probes in a document: every window holds a whole probe.
+PROBE, STRIDE = 5, 4
 #: Template words in one line that make a leak; a shorter question must match whole.
 ALIGNED_WORDS = 13
 #: Most benchmark windows that are sent to every task; more are joined by a shuffle.
@@ -28,26 +33,41 @@ UNITS = (
 
 
 def particulars_marked(text: Column) -> Column:
-    """The text with a typed mark in front of each number, unit and name."""
-    text = F.regexp_replace(text, r"(?<=\p{N})[.,](?=\p{N})", POINT)
-    text = F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}{POINT}])\p{{N}}[\p{{N}}{POINT}]*", rf" {NUMBER}$0 ")
-    text = F.regexp_replace(text, rf"(?<={NUMBER}[\p{{N}}{POINT}]{{1,40}} {{1,3}})(?:{UNITS})(?![\p{{L}}\p{{N}}])", f"{UNIT}$0")
+    """The text with a typed mark in front of each number, unit and name.
+
+    Each pattern begins with the rare character it needs and looks back from there.
+    """
+    digit = rf"[\p{{N}}{POINT}]"
+    text = F.regexp_replace(text, r"[.,](?<=\p{N}[.,])(?=\p{N})", POINT)
+    text = F.regexp_replace(text, rf"\p{{N}}(?<![\p{{L}}\p{{N}}{POINT}]\p{{N}}){digit}*", rf" {NUMBER}$0 ")
+    text = F.regexp_replace(text, rf"({NUMBER}{digit}+ {{1,3}})({UNITS})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
     # A capital starts a name unless it starts a sentence.
-    return F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{Ll}+", f"{NAME}$0")
+    return F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}\p{N},;] \p{Lu})\p{Ll}+", f"{NAME}$0")
 
 
 def _words(marked: Column) -> Column:
     return F.filter(F.split(F.lower(marked), rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}-{POINT}]+"), lambda w: w != "")
 
 
+def _template(marked: Column) -> Column:
+    return _words(F.regexp_replace(marked, rf"([{NAME}-{UNIT}])[\p{{L}}\p{{N}}{POINT}]+", "$1"))
+
+
+def probes(texts: DataFrame, key: str, stride: int) -> DataFrame:
+    """``key, probe``: hashes of ``PROBE`` template words in a row, starting at every ``stride``-th word."""
+    marked = particulars_marked(F.coalesce("text", F.lit("")))
+    split = texts.select(key, F.explode(F.array(_template(marked))).alias("words")).where(F.size("words") >= WINDOW)
+    at = F.sequence(F.lit(1), F.size("words") - (PROBE - 1), F.lit(stride))
+    return split.select(key, F.explode(F.transform(at, lambda i: F.xxhash64(F.slice("words", i, F.lit(PROBE))))).alias("probe"))
+
+
 def windows(texts: DataFrame, key: str) -> DataFrame:
     """One row per template window: ``key, at, template, first, last``.
 
     ``first`` and ``last`` are hashes of the window's outer words as written.
     """
     marked = texts.select(key, particulars_marked(F.coalesce("text", F.lit(""))).alias("marked"))
-    template = F.regexp_replace("marked", rf"([{NAME}-{UNIT}])[\p{{L}}\p{{N}}{POINT}]+", "$1")
-    both = F.struct(_words(F.col("marked")).alias("written"), _words(template).alias("template"))
+    both = F.struct(_words(F.col("marked")).alias("written"), _template(F.col("marked")).alias("template"))
     # Exploding a single element keeps the optimizer from repeating the split for every use of the words.
     split = marked.select(key, F.explode(F.array(both)).alias("words")).where(F.size("words.template") >= WINDOW)
     at = F.sequence(F.lit(1), F.size("words.template") - (WINDOW - 1))
@@ -73,11 +93,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ordinary text can hold by chance. Repeated rows count once.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null").distinct()
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    near = probes(items, "item_id", 1).select("probe").distinct()
+    near = F.broadcast(near) if near.count() <= SENT else near
+    likely = saved(probes(documents, "doc_id", STRIDE).join(near, "probe", "left_semi").select("doc_id").distinct(), "likely_leaks")
+    documents = documents.alias("d").join(likely.alias("l"), F.expr("d.doc_id <=> l.doc_id"), "left_semi")
     asked = windows(items, "item_id").withColumnsRenamed({"at": "item_at", "first": "item_first", "last": "item_last"})
     asked = asked.withColumn("item_words", F.max("item_at").over(Window.partitionBy("item_id")) + WINDOW)
     if asked.count() <= SENT:
         asked = F.broadcast(asked)
-    found = windows(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id").join(asked, "template")
+    found = windows(documents, "doc_id").join(asked, "template")
     pair = lambda a, b: F.struct(F.col(a).alias("asked"), F.col(b).alias("found"))
     line = found.groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("start")).agg(
         F.countDistinct("item_at").alias("matched"),
