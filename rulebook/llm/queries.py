@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebook.llm import byte_pairs, leaks, quality, repeats
+from rulebook.llm import byte_pairs, leaks, near_copies, quality, repeats
 from rulebook.llm import token_counts as counts
 from rulebook.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Bytes removed from every document because an earlier one has them, and a digest of the rest."""
     left = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of nearly equal texts for every document."""
+    return near_copies.near_copy_classes(read_table(spark, tables_dir, "documents"))

@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulebook.llm.hashing import ODD, mixed
 from rulebook.llm.staging import saved
 
 #: Bytes of text in a block, on average.
@@ -29,19 +30,11 @@ BLOCK = 2_000_000
 #: Blocks for each group of keys that are compared in one task.
 BLOCKS_PER_GROUP = 8
 GRAM = 20
-ODD = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64(0xFFFFFFFF)
 ASKED = "phase int, part long, block long, keys binary, marks binary, docs binary"
 TOLD = "phase int, part long, block long, bits binary, more binary"
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
-
-
 @cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64."""
