@@ -8,7 +8,10 @@ within a band decides. Verified links are closed to classes.
 
 A bucket of candidates is never paired out. In each round its most connected
 document is compared with the members that are not yet in its class, and then
-leaves the bucket, until all that remain belong together.
+leaves the bucket, until all that remain belong together or ``BARREN`` rounds
+in a row have linked nothing anywhere. A link could only be missed then between
+two texts that in all their buckets, eight on average, stand behind others to
+which they are not similar.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from rulebook.operators.components import connected_components
 #: Words in a shingle, shingles in a sketch, and sketches. Texts at similarity 0.8 miss each other once in 100,000 pairs.
 WORDS, PICKED, SKETCHES = 5, 3, 16
 SIMILARITY = 0.8
+#: Rounds without a new link after which the search ends.
+BARREN = 2
 SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD)
 
 
@@ -127,9 +132,9 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     open_ = _candidates(distinct)
     wanted = saved(texts.join(open_.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate_texts")
     copies = sketched.join(first, "digest").where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    links, tried = copies, None
-    classes = None
-    while True:
+    links, tried, barren = copies, None, 0
+    classes = saved(connected_components(links, "a", "b"), "near_classes")
+    while barren < BARREN:
         lead = F.max(F.struct("weight", (-F.col("doc_id")).alias("order"), "class_id")).alias("lead")
         leaders = open_.groupBy("key").agg(lead, F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
         led = open_.join(leaders.select("key", (-F.col("lead.order")).alias("b"), F.col("lead.class_id").alias("lead_class")), "key").where("doc_id != b")
@@ -141,11 +146,12 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
         tried = pairs if tried is None else tried.union(pairs)
         both = pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        links = links.union(saved(both.select("a", "b", "text_a", "text_b").mapInArrow(_alike, "a long, b long"), "near_links"))
-        classes = saved(connected_components(links, "a", "b"), "near_classes")
+        new = saved(both.select("a", "b", "text_a", "text_b").mapInArrow(_alike, "a long, b long"), "near_links")
+        barren = barren + 1 if new.isEmpty() else 0
+        if not barren:
+            links = links.union(new)
+            classes = saved(connected_components(links, "a", "b"), "near_classes")
         named = led.join(classes, F.col("doc_id") == F.col("node"), "left")
         open_ = named.select("key", "doc_id", "weight", F.coalesce("component", "doc_id").alias("class_id"))
-    if classes is None:
-        classes = connected_components(links, "a", "b")
     named = sketched.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
     return named.select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
