@@ -104,7 +104,7 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if b != last or shingles is None:
                 last, shingles = b, labelled_shingles(text_b)
             keep.append(aligned_similarity(labelled_shingles(text_a), shingles) >= SIMILARITY)
-        yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield part.select(["a", "b", "lead_class"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _candidates(distinct: DataFrame) -> DataFrame:
@@ -130,28 +130,23 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     first = sketched.groupBy("digest").agg(F.min("doc_id").alias("first"))
     distinct = sketched.join(first, "digest").where("doc_id = first").dropDuplicates(["digest"])
     open_ = _candidates(distinct)
-    wanted = saved(texts.join(open_.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate_texts")
-    copies = sketched.join(first, "digest").where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    links, tried, barren = copies, None, 0
-    classes = saved(connected_components(links, "a", "b"), "near_classes")
+    # The ids grow with the corpus, so they are never sent to every task.
+    wanted = saved(texts.join(open_.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "candidate_texts")
+    links, barren = texts.sparkSession.createDataFrame([], "a long, b long"), 0
     while barren < BARREN:
         lead = F.max(F.struct("weight", (-F.col("doc_id")).alias("order"), "class_id")).alias("lead")
         leaders = open_.groupBy("key").agg(lead, F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
         led = open_.join(leaders.select("key", (-F.col("lead.order")).alias("b"), F.col("lead.class_id").alias("lead_class")), "key").where("doc_id != b")
         led = saved(led, "led_buckets")
-        pairs = led.where("class_id != lead_class").select(F.col("doc_id").alias("a"), "b").distinct()
-        pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidate_pairs")
-        if led.isEmpty():
-            break
-        tried = pairs if tried is None else tried.union(pairs)
+        pairs = led.where("class_id != lead_class").select(F.col("doc_id").alias("a"), "b", "lead_class").distinct()
         both = pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        new = saved(both.select("a", "b", "text_a", "text_b").mapInArrow(_alike, "a long, b long"), "near_links")
+        alike = both.select("a", "b", "lead_class", "text_a", "text_b").mapInArrow(_alike, "a long, b long, lead_class long")
+        new = saved(alike, "near_links")
         barren = barren + 1 if new.isEmpty() else 0
-        if not barren:
-            links = links.union(new)
-            classes = saved(connected_components(links, "a", "b"), "near_classes")
-        named = led.join(classes, F.col("doc_id") == F.col("node"), "left")
-        open_ = named.select("key", "doc_id", "weight", F.coalesce("component", "doc_id").alias("class_id"))
-    named = sketched.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
-    return named.select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
+        links = links.union(new.select("a", "b"))
+        joined = new.groupBy(F.col("a").alias("doc_id")).agg(F.min("lead_class").alias("joined"))
+        open_ = led.join(joined, "doc_id", "left").select("key", "doc_id", "weight", F.coalesce("joined", "class_id").alias("class_id"))
+    classes = connected_components(links, "a", "b")
+    named = sketched.join(first, "digest").join(classes, F.col("first") == F.col("node"), "left")
+    return named.select("doc_id", F.coalesce("component", "first").alias("class_id"))

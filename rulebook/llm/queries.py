@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebook.llm import byte_pairs, leaks, near_copies, quality, repeats
+from rulebook.llm import byte_pairs, leaks, near_copies, nearest_codes, quality, repeats, shards
 from rulebook.llm import token_counts as counts
 from rulebook.sources.tables import read_table
 
@@ -70,3 +70,16 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of nearly equal texts for every document."""
     return near_copies.near_copy_classes(read_table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of near equal bytes."""
+    dealt = shards.deal(read_table(spark, tables_dir, "documents"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten rows whose sign codes are nearest to every hundredth row's, itself included."""
+    codes = read_table(spark, tables_dir, "embeddings").select("vec_id", nearest_codes.sign_code(F.col("embedding")).alias("code"))
+    asked = codes.where(F.col("vec_id") % 100 == 0).select(F.col("vec_id").alias("query_id"), "code")
+    return nearest_codes.nearest(codes, asked)
