@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rulebook.llm import leaks, queries
+from rulebook.llm import leaks, near_copies, queries, repeats
 from rulebook.llm.staging import saved
 from rulebook.sources.tables import read_table
 
@@ -15,6 +16,20 @@ def drop_faulty(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the least id of each class of near copies."""
+    first = near_copies.near_copy_classes(docs).where("doc_id = class_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages that an earlier document holds; documents of nothing else go."""
+    left = repeats.remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("kept"), "n_removed")
+    joined = docs.join(left.where("n_removed = 0 or trim(kept) != ''"), "doc_id")
+    changed = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
+    return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+
+
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark question."""
     found = saved(leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark")), "leaks")
@@ -28,13 +43,19 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 STAGES = [
     ("quality", drop_faulty),
+    ("near copies", drop_near_copies),
+    ("repeated passages", cut_repeats),
     ("benchmark leaks", drop_leaks),
     ("encoding", encode_texts),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table.
+
+    Rows without an id are left out, since no stage could name them; of rows
+    that share an id and are kept, each is kept.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "_"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebook.llm import byte_pairs, leaks, near_copies, nearest_codes, quality, repeats, shards
+from rulebook.llm import archives, byte_pairs, leaks, near_copies, nearest_codes, page_text, quality, repeats, shards
 from rulebook.llm import token_counts as counts
 from rulebook.sources.tables import read_table
 
@@ -83,3 +83,16 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     codes = read_table(spark, tables_dir, "embeddings").select("vec_id", nearest_codes.sign_code(F.col("embedding")).alias("code"))
     asked = codes.where(F.col("vec_id") % 100 == 0).select(F.col("vec_id").alias("query_id"), "code")
     return nearest_codes.nearest(codes, asked)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to archives, then find and read every one by its URL."""
+    pages = read_table(spark, tables_dir, "pages")
+    index = archives.write_index(archives.write_archives(pages))
+    records = archives.read_records(archives.look_up(index, pages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its number of characters."""
+    return page_text.extract(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
