@@ -8,10 +8,9 @@ within a band decides. Verified links are closed to classes.
 
 A bucket of candidates is never paired out. In each round its most connected
 document is compared with the members that are not yet in its class, and then
-leaves the bucket, until all that remain belong together or ``BARREN`` rounds
-in a row have linked nothing anywhere. A link could only be missed then between
-two texts that in all their buckets, eight on average, stand behind others to
-which they are not similar.
+leaves the bucket, until a round joins no classes anywhere. A link could only be
+missed then between two texts that in all their buckets, eight on average, stand
+behind others to which they are not similar.
 """
 
 from __future__ import annotations
@@ -32,8 +31,6 @@ from rulebook.operators.components import connected_components
 #: Words in a shingle, shingles in a sketch, and sketches. Texts at similarity 0.8 miss each other once in 100,000 pairs.
 WORDS, PICKED, SKETCHES = 5, 3, 16
 SIMILARITY = 0.8
-#: Rounds without a new link after which the search ends.
-BARREN = 2
 SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD)
 
 
@@ -104,7 +101,7 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if b != last or shingles is None:
                 last, shingles = b, labelled_shingles(text_b)
             keep.append(aligned_similarity(labelled_shingles(text_a), shingles) >= SIMILARITY)
-        yield part.select(["a", "b", "lead_class"]).filter(pa.array(keep, pa.bool_()))
+        yield part.select(["a", "b", "class_id", "lead_class"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _candidates(distinct: DataFrame) -> DataFrame:
@@ -132,21 +129,21 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     open_ = _candidates(distinct)
     # The ids grow with the corpus, so they are never sent to every task.
     wanted = saved(texts.join(open_.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "candidate_texts")
-    links, barren = texts.sparkSession.createDataFrame([], "a long, b long"), 0
-    while barren < BARREN:
+    links, new = texts.sparkSession.createDataFrame([], "a long, b long"), None
+    while new is None or not new.isEmpty():
         lead = F.max(F.struct("weight", (-F.col("doc_id")).alias("order"), "class_id")).alias("lead")
         leaders = open_.groupBy("key").agg(lead, F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
         led = open_.join(leaders.select("key", (-F.col("lead.order")).alias("b"), F.col("lead.class_id").alias("lead_class")), "key").where("doc_id != b")
         led = saved(led, "led_buckets")
-        pairs = led.where("class_id != lead_class").select(F.col("doc_id").alias("a"), "b", "lead_class").distinct()
+        pairs = led.where("class_id != lead_class").select(F.col("doc_id").alias("a"), "b", "class_id", "lead_class").distinct()
         both = pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        alike = both.select("a", "b", "lead_class", "text_a", "text_b").mapInArrow(_alike, "a long, b long, lead_class long")
+        alike = both.select("a", "b", "class_id", "lead_class", "text_a", "text_b").mapInArrow(_alike, "a long, b long, class_id long, lead_class long")
         new = saved(alike, "near_links")
-        barren = barren + 1 if new.isEmpty() else 0
         links = links.union(new.select("a", "b"))
-        joined = new.groupBy(F.col("a").alias("doc_id")).agg(F.min("lead_class").alias("joined"))
-        open_ = led.join(joined, "doc_id", "left").select("key", "doc_id", "weight", F.coalesce("joined", "class_id").alias("class_id"))
+        # A joined class takes the lesser name, so its members are not compared again.
+        joined = new.groupBy(F.greatest("class_id", "lead_class").alias("class_id")).agg(F.min(F.least("class_id", "lead_class")).alias("joined"))
+        open_ = led.join(joined, "class_id", "left").select("key", "doc_id", "weight", F.coalesce("joined", "class_id").alias("class_id"))
     classes = connected_components(links, "a", "b")
     named = sketched.join(first, "digest").join(classes, F.col("first") == F.col("node"), "left")
     return named.select("doc_id", F.coalesce("component", "first").alias("class_id"))
