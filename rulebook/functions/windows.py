@@ -49,10 +49,12 @@ def fill_forward_by_chunks(df: DataFrame, key: str, chunk: str, order: Sequence[
 
 def suffix_min_by_chunks(df: DataFrame, key: str, chunk: str, order: Sequence[str], value: str, out: str) -> DataFrame:
     """``out`` = the minimum ``value`` over the rows after each row of its key."""
-    w = Window.partitionBy(key, chunk).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    # Read backwards, so the frame grows row by row instead of being summed up anew for each.
+    backwards = [F.col(c).desc() for c in order]
+    w = Window.partitionBy(key, chunk).orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
     within = df.withColumn(out, F.min(value).over(w))
     per_chunk = df.groupBy(key, chunk).agg(F.min(value).alias("_m"))
-    wc = Window.partitionBy(key).orderBy(chunk).rowsBetween(1, Window.unboundedFollowing)
+    wc = Window.partitionBy(key).orderBy(F.col(chunk).desc()).rowsBetween(Window.unboundedPreceding, -1)
     bridge = per_chunk.select(key, chunk, F.min("_m").over(wc).alias("_later"))
     joined = within.join(bridge, [key, chunk], "left")
     return joined.withColumn(

@@ -5,8 +5,8 @@ The table itself is the state: every row carries its key, a comparable
 when their version is greater, so late rows never override newer ones,
 replays change nothing, and deletes stay as tombstones that an older,
 late upsert cannot bring back. Each merge publishes a new committed version
-of the table (see :mod:`rulebook.sinks.tables`) tagged with the batch id;
-a batch that was already committed is skipped.
+of the table (see :mod:`rulebook.sinks.tables`). Batch ids decide nothing, since
+a stream with a new checkpoint counts them from 0 again.
 """
 
 from __future__ import annotations
@@ -32,9 +32,6 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str = "_version
 def merge_latest(updates: DataFrame, root: str, key: str | list[str], batch_id: int) -> bool:
     """Merge ``updates`` into the latest-version table at ``root``; False if already done."""
     spark = updates.sparkSession
-    done = committed_batch(spark, root)
-    if done is not None and batch_id <= done:
-        return False
     folder = current_folder(spark, root)
     if folder is None:
         merged = latest_per_key(updates, key)
