@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -126,10 +127,13 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         if described["decoder"] is not None:
             raise ValueError("the tokenizer file names a decoder")
         tokens = {i: t for t, i in described["model"]["vocab"].items()} | {t["id"]: t["content"] for t in described["added_tokens"]}
+        named = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                texts = [" ".join(map(tokens.__getitem__, ids)) for ids in part.column("token_ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
+                ids = part.column("token_ids")
+                ends = np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False)))
+                words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), named.take(ids.flatten()))
+                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(words, " ")], ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(decoded, schema)
