@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
@@ -55,3 +56,9 @@ class Pretokenizer:
         if self.at_special is None or not self.at_special.search(text):
             return [self.words(text)]
         return [part if part in self.special else self.words(part) for part in self.at_special.split(text)]
+
+
+@lru_cache(maxsize=1)
+def pretokenizer(spec_text: str) -> Pretokenizer:
+    """The pre-tokenizer of a tokenizer file, kept for the later tasks of a worker."""
+    return Pretokenizer(spec_text)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulebook.llm.pretokens import Pretokenizer
+from rulebook.llm.pretokens import pretokenizer
 from rulebook.llm.staging import saved, slices
 
 #: Most pre-tokens that are looked up inside the scan.
@@ -33,7 +33,7 @@ def _pretoken_counts(documents: DataFrame, spec) -> DataFrame:
     """Distinct pre-tokens of the corpus with their number of uses."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, held = Pretokenizer(spec.value), Counter()
+        split, held = pretokenizer(spec.value), Counter()
 
         def passed_on() -> Iterator[pa.RecordBatch]:
             items = iter(held.items())
@@ -60,7 +60,7 @@ def _with_pieces(pretokens: DataFrame, spec) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        library = Pretokenizer(spec.value).library
+        library = pretokenizer(spec.value).library
         for batch in batches:
             pieces = [len(e) for e in library.encode_batch_fast(batch.column("pretoken").to_pylist(), add_special_tokens=False)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces, pa.int64())], ["pretoken", "uses", "pieces"])
@@ -100,7 +100,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, frequent: int = FREQ
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int32()]
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, pieces = Pretokenizer(spec.value), common.value.get
+        split, pieces = pretokenizer(spec.value), common.value.get
         for part in slices(batches, "text"):
             rows: list[tuple] = []
             for doc_id, key, n_bytes, text in zip(*(c.to_pylist() for c in part.columns)):
