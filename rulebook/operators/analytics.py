@@ -38,8 +38,11 @@ def approx_distinct_rule_sql(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def rule_size_percentiles(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per system: approximate median, p90 and p99 of rule SQL length; exact maximum."""
-    rules = explode_rules(parsed, "system").select("system", F.length("rule_sql").alias("chars"))
+    """Per system: approximate median, p90 and p99 of rule SQL length; exact maximum.
+
+    All four are null for a system whose scripts hold no rules.
+    """
+    rules = parsed.select("system", F.explode_outer(F.transform("rules", lambda r: F.length(r["rule_sql"]))).alias("chars"))
     p = F.percentile_approx("chars", [0.5, 0.9, 0.99], accuracy)
     return rules.groupBy("system").agg(p.alias("_p"), F.max("chars").cast("int").alias("max_chars")).select(
         "system",

@@ -15,7 +15,7 @@ from rulebook.operators import analytics, audit, classify, extract, render, repa
 from rulebook.settings import DEFAULT_FORMAT, ScriptFormat
 from rulebook.sinks import files
 from rulebook.sources.tables import read_table, spread
-from rulebook.sinks.tables import new_run_folder, publish, work_root
+from rulebook.sinks.tables import job_folder, publish, work_root
 
 # Token searched by the impact report: an account-number column.
 IMPACT_TOKEN = "acct_no"
@@ -58,7 +58,7 @@ def rule_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the nested rules table and return it as read back."""
-    root = new_run_folder(spark, "rules_table")
+    root = job_folder(spark, "rules_table", tables_dir)
     return spark.read.parquet(publish(extract.rules_table(parsed_corpus(spark, tables_dir)), root))
 
 
@@ -91,7 +91,7 @@ def assemble_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def code_remap_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the old-to-new code mapping next to the repaired scripts; return it."""
-    root = new_run_folder(spark, "code_remap")
+    root = job_folder(spark, "code_remap", tables_dir)
     repaired = repaired_corpus(spark, tables_dir)
     mapping = publish(repair.code_remap_table(repaired), f"{root}/code_remap")
     files.write_scripts_table(repair.assemble_scripts(repaired), f"{root}/repaired_scripts")
@@ -145,7 +145,7 @@ def run_repair(scripts: DataFrame, out_root: str, fix_deadlines: bool = True) ->
 
 
 def _repair_job(spark: SparkSession, tables_dir: str, fix_deadlines: bool) -> DataFrame:
-    root = new_run_folder(spark, "repair_corpus" if fix_deadlines else "repair_corpus_keep_params")
+    root = job_folder(spark, "repair_corpus" if fix_deadlines else "repair_corpus_keep_params", tables_dir)
     out = run_repair(read_corpus(spark, tables_dir), root, fix_deadlines)
     return spark.read.parquet(out["scripts"]).select("script_id", F.col("text").alias("repaired_text"))
 
@@ -214,7 +214,7 @@ def write_repaired_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     once, and the job fails if reading the files back does not give the
     table's exact texts.
     """
-    root = new_run_folder(spark, "repaired_scripts")
+    root = job_folder(spark, "repaired_scripts", tables_dir)
     table = spark.read.parquet(files.write_scripts_table(repair.assemble_scripts(repaired_corpus(spark, tables_dir)), f"{root}/table"))
     files.write_scripts_as_files(table, f"{root}/files")
     back = files.read_scripts_from_files(spark, f"{root}/files")
@@ -225,7 +225,7 @@ def write_repaired_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persist the catalog as a table and as CSV; check the CSV reads back to the same rows."""
-    root = new_run_folder(spark, "catalog_csv")
+    root = job_folder(spark, "catalog_csv", tables_dir)
     catalog = render.rule_catalog(render.with_catalog(repaired_corpus(spark, tables_dir)))
     table = spark.read.parquet(publish(catalog, f"{root}/table"))
     files.write_catalog_csv(table, f"{root}/csv")
@@ -237,7 +237,7 @@ def write_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_workbook_per_script(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One CSV workbook per script under its first-rule keys; read the files back."""
-    root = new_run_folder(spark, "catalog_workbooks")
+    root = job_folder(spark, "catalog_workbooks", tables_dir)
     docs = render.catalog_documents(render.with_catalog(repaired_corpus(spark, tables_dir)))
     files.write_catalog_workbooks(docs, root)
     return files.read_catalog_workbooks(spark, root)
@@ -341,6 +341,7 @@ def rule_clone_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_check_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fill missing check types from SQL and notes; returns predictions for rules without one."""
+    """Fill missing check types of the reviewed scripts from what their rules' SQL and notes say."""
     work_root(spark)
-    return classify.predict_check_type(parsed_corpus(spark, tables_dir))
+    reviewed = read_table(spark, tables_dir, "reviewed_scripts").select("script_id", "text")
+    return classify.predict_check_type(extract.parse_scripts(spread(reviewed, "script_id")))

@@ -11,7 +11,7 @@ from rulebook.functions.time import utc_day
 from rulebook.operators import audit, extract, feed, repair
 from rulebook.plans import incremental
 from rulebook.sources.tables import read_table, spread
-from rulebook.sinks.tables import new_run_folder, publish, work_root
+from rulebook.sinks.tables import job_folder, publish, work_root
 
 # Instant of the time-travel report.
 AS_OF_INSTANT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -31,19 +31,19 @@ def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the deduplicated feed and return it; a rerun publishes the same rows."""
-    root = new_run_folder(spark, "deduped_feed")
+    root = job_folder(spark, "deduped_feed", tables_dir)
     return spark.read.parquet(publish(feed.dedupe_feed(read_changes(spark, tables_dir)), root))
 
 
 def compact_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the compacted feed (last change per script) and return it."""
-    root = new_run_folder(spark, "compacted_feed")
+    root = job_folder(spark, "compacted_feed", tables_dir)
     return spark.read.parquet(publish(feed.compact_feed(read_changes(spark, tables_dir)), root))
 
 
 def apply_script_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the whole feed into the corpus table; return the current scripts."""
-    root = new_run_folder(spark, "current_corpus")
+    root = job_folder(spark, "current_corpus", tables_dir)
     return spark.read.parquet(publish(feed.apply_changes(read_scripts(spark, tables_dir), read_changes(spark, tables_dir)), root))
 
 
@@ -248,7 +248,7 @@ def incremental_repair_since_last_run(spark: SparkSession, tables_dir: str) -> D
     Upserts and deletes them in a repaired-scripts table, then appends this
     run's record to the run log; returns the touched scripts.
     """
-    root = new_run_folder(spark, "incremental_repair")
+    root = job_folder(spark, "incremental_repair", tables_dir)
     return incremental.run_incremental_repair(
         read_scripts(spark, tables_dir),
         read_changes(spark, tables_dir),
@@ -258,6 +258,45 @@ def incremental_repair_since_last_run(spark: SparkSession, tables_dir: str) -> D
     )
 
 
+def repair_runs_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repaired corpus that each successful run should have published: ``run_id, script_id, repaired_text``.
+
+    A run sees the changes received up to its watermark; without one, only the
+    corpus table. Every version of a script that some run sees is repaired once
+    per deadline setting and then given to all runs that see it.
+    """
+    runs = read_runs(spark, tables_dir).where(F.col("status") == "succeeded")
+    # The run log has one row per run, a small table; its watermarks become literals.
+    marks = sorted(r["watermark"] for r in runs.select("watermark").where("watermark is not null").distinct().collect())
+    mark_array = F.array(*[F.lit(m) for m in marks]) if marks else F.array().cast("array<timestamp>")
+    runs = runs.select("run_id", "fix_deadlines", F.size(F.filter(mark_array, lambda m: m <= F.col("watermark"))).alias("mark"))
+
+    # A row counts from the first watermark that covers its arrival; the corpus table from the start.
+    first = (F.size(F.filter(mark_array, lambda m: m < F.col("received_at"))) + 1).alias("mark")
+    order = F.struct(F.lit(1).alias("p"), F.col("changed_at").alias("at"), F.col("change_id").alias("id")).alias("v")
+    start = F.struct(F.lit(0).alias("p"), F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("bigint").alias("id")).alias("v")
+    base = read_scripts(spark, tables_dir).select("script_id", F.lit(0).alias("mark"), start, F.struct(F.lit("I").alias("op"), "text").alias("x"))
+    changes = read_changes(spark, tables_dir).select("script_id", first, order, F.struct("op", "text").alias("x")).where(F.col("mark") <= len(marks))
+    newest = base.unionByName(changes).groupBy("script_id", "mark").agg(F.max("v").alias("v"), F.max_by("x", "v").alias("x"))
+
+    # At most one row per script and watermark, so a script's rows stay few however often it changes.
+    by_mark = Window.partitionBy("script_id").orderBy("mark")
+    standing = newest.select(
+        "script_id",
+        F.max_by("x", "v").over(by_mark.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("x"),
+        F.col("mark").alias("since"),
+        F.coalesce(F.lead("mark").over(by_mark) - 1, F.lit(len(marks))).alias("until"),
+    )
+    work_root(spark)
+    versions = standing.where(F.col("x.op") != "D").select("script_id", "since", "until", "x.text").checkpoint()
+    parsed = extract.parse_scripts(versions)
+    repaired = [
+        repair.repair_rules(parsed, fix_deadlines=fix).select("script_id", F.explode(F.sequence("since", "until")).alias("mark"), F.lit(fix).alias("fix_deadlines"), "repaired_text")
+        for fix in (True, False)
+    ]
+    return repaired[0].unionAll(repaired[1]).join(runs, ["mark", "fix_deadlines"]).select("run_id", "script_id", "repaired_text")
+
+
 def daily_script_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per script and UTC day of changes: its state at the end of that day.
 

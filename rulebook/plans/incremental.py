@@ -66,7 +66,7 @@ def run_incremental_repair(
     spark = scripts.sparkSession
     started = dt.datetime.now(dt.timezone.utc)
     head = changes.agg(F.max("received_at").alias("m")).first()["m"]
-    result = touched_repairs(scripts, changes, runs, fix_deadlines)
+    result = spark.read.parquet(publish(touched_repairs(scripts, changes, runs, fix_deadlines), f"{output_root}_touched"))
     previous = current_folder(spark, output_root)
     if previous is None:
         # No earlier output to update: start the table from the whole current corpus.

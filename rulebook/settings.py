@@ -45,6 +45,7 @@ class ScriptFormat:
     owner_key: str = "owner"
     check_type_key: str = "检核类型"
     note_key: str = "说明"
+    name_key: str = "规则名称"
 
 
 DEFAULT_FORMAT = ScriptFormat()

@@ -11,6 +11,7 @@ that no reader looks at.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -30,14 +31,26 @@ def work_root(spark: SparkSession) -> str:
     folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    folder = named or sc.getCheckpointDir()
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         folder = tempfile.mkdtemp(prefix="rulebook-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    # Spark gives the checkpoint folder a name of its own; later calls must find the same one.
+    return (named or sc.getCheckpointDir()).rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The lasting folder of ``job`` over the tables in ``tables_dir``.
+
+    A later run finds the outputs and stream checkpoints of earlier ones there:
+    it resumes them, or publishes a newer version in their place.
+    """
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/rulebook/{job}/{source}"
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

@@ -221,13 +221,14 @@ def landed_files_stream(files: DataFrame, root: str, quarantine_root: str, check
             F.struct("modification_time", "content").alias("_version"),
             F.lit(False).alias("deleted"),
         )
-        if merge_latest(_landed_stats(latest_per_key(rows, "script_id")), root, "script_id", batch_id):
-            spark = batch.sparkSession
-            table = spark.read.parquet(current_folder(spark, root))
-            rejects = table.where(F.col("status") != "ok").select(
-                "script_id", F.col("updated_at").alias("modification_time"), "length", F.col("status").alias("reason")
-            )
-            publish(rejects, quarantine_root, batch_id=batch_id)
+        merge_latest(_landed_stats(latest_per_key(rows, "script_id")), root, "script_id", batch_id)
+        # Published on every attempt: a batch replayed after a crash between the two commits mends it.
+        spark = batch.sparkSession
+        table = spark.read.parquet(current_folder(spark, root))
+        rejects = table.where(F.col("status") != "ok").select(
+            "script_id", F.col("updated_at").alias("modification_time"), "length", F.col("status").alias("reason")
+        )
+        publish(rejects, quarantine_root, batch_id=batch_id)
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer)

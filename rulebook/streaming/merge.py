@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulebook.sinks.tables import committed_batch, current_folder, publish
+from rulebook.sinks.tables import current_folder, publish
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], version: str = "_version") -> DataFrame:
@@ -29,8 +29,8 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str = "_version
     return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def merge_latest(updates: DataFrame, root: str, key: str | list[str], batch_id: int) -> bool:
-    """Merge ``updates`` into the latest-version table at ``root``; False if already done."""
+def merge_latest(updates: DataFrame, root: str, key: str | list[str], batch_id: int) -> None:
+    """Merge ``updates`` into the latest-version table at ``root``; merging rows again changes nothing."""
     spark = updates.sparkSession
     folder = current_folder(spark, root)
     if folder is None:
@@ -39,7 +39,6 @@ def merge_latest(updates: DataFrame, root: str, key: str | list[str], batch_id:
         current = spark.read.parquet(folder).select(*updates.columns)
         merged = latest_per_key(current.unionByName(updates), key)
     publish(merged, root, batch_id=batch_id)
-    return True
 
 
 def current_rows(spark, root: str) -> DataFrame:

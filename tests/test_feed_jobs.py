@@ -237,6 +237,20 @@ def test_incremental_repair(spark, any_tables, tables):
     assert got(jobs.incremental_repair_since_last_run(spark, any_tables)) == srt(expected)
 
 
+def test_repair_runs_replay(spark, any_tables, tables):
+    s, c, _, r = tables
+    d = distinct_changes(c)
+    expected, repaired = [], {}
+    for run in r[r.status == "succeeded"].itertuples():
+        seen = d[d.received_at.map(ts) <= ts(run.watermark)] if ts(run.watermark) else d[:0]
+        for sid, (text, _) in apply(s, seen).items():
+            key = (text, bool(run.fix_deadlines))
+            if key not in repaired:
+                repaired[key] = brute.repair(*key)[0]
+            expected.append((run.run_id, sid, repaired[key]))
+    assert got(jobs.repair_runs_replay(spark, any_tables)) == srt(expected)
+
+
 def decode_path(path: str) -> str:
     rel = path[len("file:///landing/") :] if path.startswith("file:///landing/") else path
     return unquote_to_bytes(rel).decode("utf-8")

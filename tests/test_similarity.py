@@ -164,15 +164,13 @@ def typed_corpus(spark):
 def test_check_type_is_learned_when_sql_carries_it(typed_corpus):
     parsed, patterns = typed_corpus
     out = classify.predict_check_type(parsed).collect()
-    assert len(out) == 48
-    assert {r.method for r in out} == {"model"}
-    assert out[0].holdout_accuracy >= 0.9 > out[0].baseline_accuracy
     truth = {f"s{i:03d}": list(patterns)[i % 4] for i in range(240)}
-    right = sum(r.check_type == truth[r.script_id] for r in out)
-    assert right / len(out) >= 0.9
+    assert {r.script_id: r.check_type for r in out} == {s: kind if int(s[1:]) % 5 != 4 else None for s, kind in truth.items()}
+    assert sum(r.predicted == truth[r.script_id] for r in out) / len(out) >= 0.9
 
 
-def test_check_type_labels_take_the_first_line(spark):
-    texts = {"s": one_rule("# 规则代码: AM00001\n# 检核类型: 完整性\n  trailing note", "SELECT 1")}
-    rows = classify.labelled_rules(extract.parse_scripts(corpus(spark, texts))).collect()
-    assert rows[0].check_type == "完整性"
+def test_check_types_of_a_few_rules(spark):
+    banner = "# 规则代码: AM00001"
+    predicted = lambda texts: {r.script_id: (r.check_type, r.predicted) for r in classify.predict_check_type(extract.parse_scripts(corpus(spark, texts))).collect()}
+    assert predicted({"a": one_rule(banner), "b": one_rule(banner + "\n# 检核类型:")}) == {"a": (None, None), "b": (None, None)}
+    assert predicted({"a": one_rule(banner), "b": one_rule(banner + "\n# 检核类型: 完整性")}) == {"a": (None, "完整性"), "b": ("完整性", "完整性")}
