@@ -6,11 +6,12 @@ their order in the text, so texts share a sketch when they agree in content and
 order. Documents that share one are candidates; an alignment of their shingles
 within a band decides. Verified links are closed to classes.
 
-A bucket of candidates is never paired out. In each round its most connected
-document is compared with the members that are not yet in its class, and then
-leaves the bucket, until a round joins no classes anywhere. A link could only be
-missed then between two texts that in all their buckets, eight on average, stand
-behind others to which they are not similar.
+A bucket of candidates is never paired out. First its lead, the most connected
+document, is compared with the members. Each further round takes several leads,
+one of each of a few equal parts, and compares them with the members that are not
+yet in their class. Leads then leave the bucket, until a round joins no classes
+anywhere. A link could only be missed then between two texts that in all their
+buckets, eight on average, stand behind others to which they are not similar.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ from rulebook.operators.components import connected_components
 #: Words in a shingle, shingles in a sketch, and sketches. Texts at similarity 0.8 miss each other once in 100,000 pairs.
 WORDS, PICKED, SKETCHES = 5, 3, 16
 SIMILARITY = 0.8
+#: Leads of a bucket in each round after the first, which joins most copies.
+LEADS = 8
+RANK = "struct<weight: long, doc_id: long>"
 SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD)
 
 
@@ -86,8 +90,9 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, enough: float = SIMILARITY)
 
 def _sketched() -> object:
     def of(part: pa.RecordBatch) -> pa.RecordBatch:
-        keys = [sketches(labelled_shingles(text)) for text in part.column("text").to_pylist()]
-        return pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "digest", "keys"])
+        shingles = [labelled_shingles(text) for text in part.column("text").to_pylist()]
+        made = [pa.array(map(len, shingles), pa.int64()), pa.array(map(sketches, shingles), pa.list_(pa.int64()))]
+        return pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), *made], ["doc_id", "digest", "length", "keys"])
 
     return of
 
@@ -101,16 +106,40 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if b != last or shingles is None:
                 last, shingles = b, labelled_shingles(text_b)
             keep.append(aligned_similarity(labelled_shingles(text_a), shingles) >= SIMILARITY)
-        yield part.select(["a", "b", "class_id", "lead_class"]).filter(pa.array(keep, pa.bool_()))
+        yield part.select(["a", "b", "class", "lead_class"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _candidates(distinct: DataFrame) -> DataFrame:
-    """``key, doc_id, weight``: buckets of at least two texts; ``weight`` is how many others a text meets."""
-    members = distinct.select("doc_id", F.explode(F.array_distinct("keys")).alias("key"))
+    """Buckets of at least two texts: ``key, doc_id, length, rank, class``.
+
+    A text ranks by how many others it meets, and a class is named by a member's
+    rank: followers of a lead take its name at once, as leads rank highest.
+    """
+    members = distinct.select("doc_id", "length", F.explode(F.array_distinct("keys")).alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = saved(members.join(sizes, "key"), "sketch_buckets")
     weights = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    return saved(shared.join(weights, "doc_id").select("key", "doc_id", "weight", F.col("doc_id").alias("class_id")), "weighted_buckets")
+    rank = F.struct("weight", "doc_id")
+    return saved(shared.join(weights, "doc_id").select("key", "doc_id", "length", rank.alias("rank"), rank.alias("class")), "ranked_buckets")
+
+
+def _led(open_: DataFrame, most: int) -> DataFrame:
+    """Buckets that still hold several classes, each member with the bucket's ``leads``, at most ``most``."""
+    first = F.struct("rank", "doc_id", "length", "class")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(most))
+    leads = F.array_compact(F.array(*[F.max(F.when(part == i, first)) for i in range(most)])).alias("leads")
+    several = open_.groupBy("key").agg(leads, F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return open_.join(several.select("key", "leads"), "key")
+
+
+def _pairs(led: DataFrame) -> DataFrame:
+    """Members and leads of different classes whose lengths allow them to be similar; two leads meet once."""
+    met = led.select(F.col("doc_id").alias("a"), "length", "class", F.col("leads.doc_id").alias("ids"), F.explode("leads").alias("lead"))
+    alike = F.least("length", "lead.length") / F.greatest("length", "lead.length") >= SIMILARITY
+    once = ~F.array_contains("ids", F.col("a")) | (F.col("a") > F.col("lead.doc_id"))
+    met = met.where((F.col("class") != F.col("lead.class")) & alike & once)
+    # Dealt by one side first, so that the distinct pairs already lie where that side's texts are joined.
+    return met.select("a", F.col("lead.doc_id").alias("b"), "class", F.col("lead.class").alias("lead_class")).repartition("a").distinct()
 
 
 def near_copy_classes(documents: DataFrame) -> DataFrame:
@@ -123,7 +152,7 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     digested = texts.select("doc_id", F.md5("text").alias("digest"), "text")
-    sketched = saved(map_slices(digested, "text", _sketched, "doc_id long, digest string, keys array<long>"), "sketches")
+    sketched = saved(map_slices(digested, "text", _sketched, "doc_id long, digest string, length long, keys array<long>"), "sketches")
     first = sketched.groupBy("digest").agg(F.min("doc_id").alias("first"))
     distinct = sketched.join(first, "digest").where("doc_id = first").dropDuplicates(["digest"])
     open_ = _candidates(distinct)
@@ -131,19 +160,17 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     wanted = saved(texts.join(open_.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "candidate_texts")
     links, new = texts.sparkSession.createDataFrame([], "a long, b long"), None
     while new is None or not new.isEmpty():
-        lead = F.max(F.struct("weight", (-F.col("doc_id")).alias("order"), "class_id")).alias("lead")
-        leaders = open_.groupBy("key").agg(lead, F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-        led = open_.join(leaders.select("key", (-F.col("lead.order")).alias("b"), F.col("lead.class_id").alias("lead_class")), "key").where("doc_id != b")
-        led = saved(led, "led_buckets")
-        pairs = led.where("class_id != lead_class").select(F.col("doc_id").alias("a"), "b", "class_id", "lead_class").distinct()
+        led = saved(_led(open_, 1 if new is None else LEADS), "led_buckets")
+        pairs = _pairs(led)
         both = pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        alike = both.select("a", "b", "class_id", "lead_class", "text_a", "text_b").mapInArrow(_alike, "a long, b long, class_id long, lead_class long")
+        alike = both.select("a", "b", "class", "lead_class", "text_a", "text_b").mapInArrow(_alike, f"a long, b long, class {RANK}, lead_class {RANK}")
         new = saved(alike, "near_links")
         links = links.union(new.select("a", "b"))
-        # A joined class takes the lesser name, so its members are not compared again.
-        joined = new.groupBy(F.greatest("class_id", "lead_class").alias("class_id")).agg(F.min(F.least("class_id", "lead_class")).alias("joined"))
-        open_ = led.join(joined, "class_id", "left").select("key", "doc_id", "weight", F.coalesce("joined", "class_id").alias("class_id"))
+        # A joined class takes the higher name, so its members are not compared again.
+        joined = new.groupBy(F.least("class", "lead_class").alias("class")).agg(F.max(F.greatest("class", "lead_class")).alias("joined"))
+        behind = led.where(~F.array_contains("leads.doc_id", F.col("doc_id")))
+        open_ = behind.join(joined, "class", "left").select("key", "doc_id", "length", "rank", F.coalesce("joined", "class").alias("class"))
     classes = connected_components(links, "a", "b")
     named = sketched.join(first, "digest").join(classes, F.col("first") == F.col("node"), "left")
     return named.select("doc_id", F.coalesce("component", "first").alias("class_id"))
