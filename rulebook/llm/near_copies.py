@@ -134,10 +134,10 @@ def _led(open_: DataFrame, most: int) -> DataFrame:
 
 def _pairs(led: DataFrame) -> DataFrame:
     """Members and leads of different classes whose lengths allow them to be similar; two leads meet once."""
-    met = led.select(F.col("doc_id").alias("a"), "length", "class", F.col("leads.doc_id").alias("ids"), F.explode("leads").alias("lead"))
-    alike = F.least("length", "lead.length") / F.greatest("length", "lead.length") >= SIMILARITY
-    once = ~F.array_contains("ids", F.col("a")) | (F.col("a") > F.col("lead.doc_id"))
-    met = met.where((F.col("class") != F.col("lead.class")) & alike & once)
+    lengths = lambda lead: F.least("length", lead["length"]) / F.greatest("length", lead["length"]) >= SIMILARITY
+    once = lambda lead: ~F.array_contains("leads.doc_id", F.col("doc_id")) | (F.col("doc_id") > lead["doc_id"])
+    open_leads = F.filter("leads", lambda lead: (F.col("class") != lead["class"]) & lengths(lead) & once(lead))
+    met = led.select(F.col("doc_id").alias("a"), "class", F.explode(open_leads).alias("lead"))
     # Dealt by one side first, so that the distinct pairs already lie where that side's texts are joined.
     return met.select("a", F.col("lead.doc_id").alias("b"), "class", F.col("lead.class").alias("lead_class")).repartition("a").distinct()
 
