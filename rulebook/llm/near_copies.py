@@ -137,9 +137,10 @@ def _pairs(led: DataFrame) -> DataFrame:
     lengths = lambda lead: F.least("length", lead["length"]) / F.greatest("length", lead["length"]) >= SIMILARITY
     once = lambda lead: ~F.array_contains("leads.doc_id", F.col("doc_id")) | (F.col("doc_id") > lead["doc_id"])
     open_leads = F.filter("leads", lambda lead: (F.col("class") != lead["class"]) & lengths(lead) & once(lead))
-    met = led.select(F.col("doc_id").alias("a"), "class", F.explode(open_leads).alias("lead"))
-    # Dealt by one side first, so that the distinct pairs already lie where that side's texts are joined.
-    return met.select("a", F.col("lead.doc_id").alias("b"), "class", F.col("lead.class").alias("lead_class")).repartition("a").distinct()
+    # A member shares many buckets with the same leads; it has few buckets, so its list stays short.
+    met = led.select("doc_id", "class", open_leads.alias("leads")).where(F.size("leads") > 0).groupBy("doc_id", "class")
+    each = met.agg(F.array_distinct(F.flatten(F.collect_list("leads"))).alias("leads")).select(F.col("doc_id").alias("a"), "class", F.explode("leads").alias("lead"))
+    return each.select("a", F.col("lead.doc_id").alias("b"), "class", F.col("lead.class").alias("lead_class"))
 
 
 def near_copy_classes(documents: DataFrame) -> DataFrame:
