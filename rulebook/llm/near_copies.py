@@ -6,22 +6,24 @@ their order in the text, so texts share a sketch when they agree in content and
 order. Documents that share one are candidates; an alignment of their shingles
 within a band decides. Verified links are closed to classes.
 
-A bucket of candidates is never paired out. First its lead, the most connected
-document, is compared with the members. Each further round takes several leads,
-one of each of a few equal parts, and compares them with the members that are not
-yet in their class. Leads then leave the bucket, until a round joins no classes
-anywhere. A link could only be missed then between two texts that in all their
-buckets, eight on average, stand behind others to which they are not similar.
+A bucket of candidates is first compared with its lead, the most connected
+document, which joins most copies at a cost that grows with the bucket. Buckets
+that still hold several classes are then searched in full: in small ones every two
+texts of different classes are compared. Texts of large ones, which often share no
+more than a common passage, meet when they share one of their rarest shingles.
+Similar texts always do, as they differ in too few shingles to miss each other, so
+every two similar texts that share a bucket end in one class.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -32,9 +34,10 @@ from rulebook.operators.components import connected_components
 #: Words in a shingle, shingles in a sketch, and sketches. Texts at similarity 0.8 miss each other once in 100,000 pairs.
 WORDS, PICKED, SKETCHES = 5, 3, 16
 SIMILARITY = 0.8
-#: Leads of a bucket in each round after the first, which joins most copies.
-LEADS = 8
-RANK = "struct<weight: long, doc_id: long>"
+#: Most members of a bucket in which all are compared; those of larger ones must also share a rare shingle.
+SMALL = 16
+#: Counters of how common a shingle is. Shingles that share one only make the search slower.
+COUNTERS = 1 << 20
 SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD)
 
 
@@ -106,41 +109,86 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if b != last or shingles is None:
                 last, shingles = b, labelled_shingles(text_b)
             keep.append(aligned_similarity(labelled_shingles(text_a), shingles) >= SIMILARITY)
-        yield part.select(["a", "b", "class", "lead_class"]).filter(pa.array(keep, pa.bool_()))
+        yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _candidates(distinct: DataFrame) -> DataFrame:
-    """Buckets of at least two texts: ``key, doc_id, length, rank, class``.
-
-    A text ranks by how many others it meets, and a class is named by a member's
-    rank: followers of a lead take its name at once, as leads rank highest.
-    """
+    """Buckets of at least two texts: ``key, doc_id, length, rank``. A text ranks by how many others it meets."""
     members = distinct.select("doc_id", "length", F.explode(F.array_distinct("keys")).alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = saved(members.join(sizes, "key"), "sketch_buckets")
     weights = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     rank = F.struct("weight", "doc_id")
-    return saved(shared.join(weights, "doc_id").select("key", "doc_id", "length", rank.alias("rank"), rank.alias("class")), "ranked_buckets")
+    return saved(shared.join(weights, "doc_id").select("key", "doc_id", "length", rank.alias("rank")), "ranked_buckets")
+
+
+def _led(buckets: DataFrame) -> DataFrame:
+    """Members of each bucket with its ``lead``."""
+    leads = buckets.groupBy("key").agg(F.max(F.struct("rank", "doc_id", "length")).alias("lead"))
+    return buckets.join(leads, "key")
+
+
+def _lengths_allow(a: str, b: str) -> Column:
+    return F.least(a, b) / F.greatest(a, b) >= SIMILARITY
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts are similar."""
+    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    alike = both.select("a", "b", "text_a", "text_b").mapInArrow(_alike, "a long, b long")
+    return saved(alike, "near_links")
+
+
+def _commonness(texts: DataFrame) -> np.ndarray:
+    """How many shingles of the texts fall on each counter."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(COUNTERS, np.int64)
+        for part in slices(batches, "text"):
+            for text in part.column("text").to_pylist():
+                np.add.at(held, labelled_shingles(text) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], ["counter", "n"])
+
+    sums = texts.select("text").mapInArrow(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[sums.column("counter").to_numpy()] = sums.column("n").to_numpy()
+    return counts
+
+
+def rarest(labelled: np.ndarray, commonness: np.ndarray) -> np.ndarray:
+    """The rarest shingles, rarest first, of which every similar text has one among its own."""
+    order = np.lexsort((labelled, commonness[labelled % np.uint64(len(commonness))]))
+    return labelled[order[: len(labelled) - ceil(len(labelled) * SIMILARITY - 1e-9) + 1]]
+
+
+def _sharing_rare(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of members, of different classes, that share a rare shingle early enough to be similar."""
+    texts = saved(members.join(texts, "doc_id"), "common_passage_texts")
+    shared = texts.sparkSession.sparkContext.broadcast(_commonness(texts))
+
+    def picked() -> object:
+        def of(part: pa.RecordBatch) -> pa.RecordBatch:
+            found = [rarest(labelled_shingles(text), shared.value).view(np.int64) for text in part.column("text").to_pylist()]
+            return pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "length", "class")), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "length", "class", "rare"])
 
+        return of
 
-def _led(open_: DataFrame, most: int) -> DataFrame:
-    """Buckets that still hold several classes, each member with the bucket's ``leads``, at most ``most``."""
-    first = F.struct("rank", "doc_id", "length", "class")
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(most))
-    leads = F.array_compact(F.array(*[F.max(F.when(part == i, first)) for i in range(most)])).alias("leads")
-    several = open_.groupBy("key").agg(leads, F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    return open_.join(several.select("key", "leads"), "key")
+    rare = saved(map_slices(texts, "text", picked, "doc_id long, length long, class long, rare array<long>"), "rare_shingles")
+    met = rare.select("doc_id", "length", "class", F.posexplode("rare").alias("before", "shingle"))
+    # Besides the shared shingle only later ones can match, if it is the first that both have.
+    reachable = F.least(F.col("a.length") - F.col("a.before"), F.col("b.length") - F.col("b.before"))
+    needed = (F.col("a.length") + F.col("b.length")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    return _of_two_classes(met, "shingle", reachable >= needed)
 
 
-def _pairs(led: DataFrame) -> DataFrame:
-    """Members and leads of different classes whose lengths allow them to be similar; two leads meet once."""
-    lengths = lambda lead: F.least("length", lead["length"]) / F.greatest("length", lead["length"]) >= SIMILARITY
-    once = lambda lead: ~F.array_contains("leads.doc_id", F.col("doc_id")) | (F.col("doc_id") > lead["doc_id"])
-    open_leads = F.filter("leads", lambda lead: (F.col("class") != lead["class"]) & lengths(lead) & once(lead))
-    # A member shares many buckets with the same leads; it has few buckets, so its list stays short.
-    met = led.select("doc_id", "class", open_leads.alias("leads")).where(F.size("leads") > 0).groupBy("doc_id", "class")
-    each = met.agg(F.array_distinct(F.flatten(F.collect_list("leads"))).alias("leads")).select(F.col("doc_id").alias("a"), "class", F.explode("leads").alias("lead"))
-    return each.select("a", F.col("lead.doc_id").alias("b"), "class", F.col("lead.class").alias("lead_class"))
+def _of_two_classes(members: DataFrame, key: str, also: Column) -> DataFrame:
+    """Distinct pairs that share ``key``, are of different classes and can be similar by their lengths."""
+    a, b = members.alias("a"), members.alias("b")
+    meet = (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.class") != F.col("b.class"))
+    pairs = a.join(b, meet & _lengths_allow("a.length", "b.length") & also)
+    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
 def near_copy_classes(documents: DataFrame) -> DataFrame:
@@ -159,19 +207,19 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     open_ = _candidates(distinct)
     # The ids grow with the corpus, so they are never sent to every task.
     wanted = saved(texts.join(open_.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "candidate_texts")
-    links, new = texts.sparkSession.createDataFrame([], "a long, b long"), None
-    while new is None or not new.isEmpty():
-        led = saved(_led(open_, 1 if new is None else LEADS), "led_buckets")
-        pairs = _pairs(led)
-        both = pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        both = both.join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        alike = both.select("a", "b", "class", "lead_class", "text_a", "text_b").mapInArrow(_alike, f"a long, b long, class {RANK}, lead_class {RANK}")
-        new = saved(alike, "near_links")
-        links = links.union(new.select("a", "b"))
-        # A joined class takes the higher name, so its members are not compared again.
-        joined = new.groupBy(F.least("class", "lead_class").alias("class")).agg(F.max(F.greatest("class", "lead_class")).alias("joined"))
-        behind = led.where(~F.array_contains("leads.doc_id", F.col("doc_id")))
-        open_ = behind.join(joined, "class", "left").select("key", "doc_id", "length", "rank", F.coalesce("joined", "class").alias("class"))
+    led = saved(_led(open_), "led_buckets")
+    behind = led.where("doc_id != lead.doc_id")
+    pairs = behind.where(_lengths_allow("length", "lead.length")).select(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b")).distinct()
+    links = _verified(pairs, wanted)
+    joined = connected_components(links, "a", "b")
+    behind = behind.join(joined, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", "length", F.coalesce("component", "doc_id").alias("class"))
+    behind = saved(behind, "open_buckets")
+    several = behind.groupBy("key").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    left = behind.join(several.select("key", "size"), "key")
+    large = left.where(F.col("size") > SMALL).select("doc_id", "length", "class").distinct()
+    rest = _of_two_classes(left.where(F.col("size") <= SMALL), "key", F.lit(True)).union(_sharing_rare(large, wanted)).distinct()
+    rest = saved(rest, "open_pairs")
+    links = links.union(_verified(rest, wanted))
     classes = connected_components(links, "a", "b")
     named = sketched.join(first, "digest").join(classes, F.col("first") == F.col("node"), "left")
     return named.select("doc_id", F.coalesce("component", "first").alias("class_id"))

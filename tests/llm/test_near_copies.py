@@ -43,6 +43,19 @@ def test_edited_copies_and_odd_rows(spark):
     assert classes(spark, rows) == all_pairs(rows)
 
 
+def test_pairs_behind_a_common_passage(spark):
+    """Pairs are found that mostly share a passage which many texts hold."""
+    rng = random.Random(5)
+    own = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage, rows = own(150), []
+    for pair in range(300):
+        words = own(50)
+        rows += [(2 * pair, " ".join(passage + words)), (2 * pair + 1, " ".join(passage + words[:32] + own(18)))]
+    assert aligned_similarity(*(labelled_shingles(t) for _, t in rows[:2])) >= 0.8
+    assert aligned_similarity(*(labelled_shingles(t) for _, t in rows[1:3])) < 0.8
+    assert classes(spark, rows) == {i: i - i % 2 for i, _ in rows}
+
+
 def test_order_matters():
     words = [str(i) for i in range(200)]
     a, moved = labelled_shingles(" ".join(words)), labelled_shingles(" ".join(words[100:] + words[:100]))
