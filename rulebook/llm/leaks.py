@@ -3,7 +3,8 @@
 Numbers, units and names are replaced by typed placeholders, so a question and
 its copy with other particulars become the same template. Windows of template
 words are hashed and joined; the windows that agree must lie in one line, and
-a particular that the question repeats must be replaced alike throughout.
+a particular that the question repeats must be replaced alike throughout, unless
+enough words agree as written.
 Sparse probes first find the few documents for which all windows are formed.
 
 Everything runs as DataFrame expressions.
@@ -62,9 +63,9 @@ def probes(texts: DataFrame, key: str, stride: int) -> DataFrame:
 
 
 def windows(texts: DataFrame, key: str) -> DataFrame:
-    """One row per template window: ``key, at, template, first, last``.
+    """One row per template window: ``key, at, template, written, first, last``.
 
-    ``first`` and ``last`` are hashes of the window's outer words as written.
+    ``written`` is a hash of the window as written, ``first`` and ``last`` of its outer words.
     """
     marked = texts.select(key, particulars_marked(F.coalesce("text", F.lit(""))).alias("marked"))
     both = F.struct(_words(F.col("marked")).alias("written"), _template(F.col("marked")).alias("template"))
@@ -75,11 +76,12 @@ def windows(texts: DataFrame, key: str) -> DataFrame:
         at,
         lambda i: F.struct(
             F.xxhash64(F.slice("words.template", i, F.lit(WINDOW))).alias("template"),
+            F.xxhash64(F.slice("words.written", i, F.lit(WINDOW))).alias("written"),
             F.xxhash64(F.get("words.written", i - 1)).alias("first"),
             F.xxhash64(F.get("words.written", i + (WINDOW - 2))).alias("last"),
         ),
     )
-    return split.select(key, F.posexplode(rows).alias("at", "w")).select(key, "at", "w.template", "w.first", "w.last")
+    return split.select(key, F.posexplode(rows).alias("at", "w")).select(key, "at", "w.*")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -98,29 +100,29 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     near = F.broadcast(near) if near.count() <= SENT else near
     likely = saved(probes(documents, "doc_id", STRIDE).join(near, "probe", "left_semi").select("doc_id").distinct(), "likely_leaks")
     documents = documents.alias("d").join(likely.alias("l"), F.expr("d.doc_id <=> l.doc_id"), "left_semi")
-    asked = windows(items, "item_id").withColumnsRenamed({"at": "item_at", "first": "item_first", "last": "item_last"})
+    asked = windows(items, "item_id").withColumnsRenamed({"at": "item_at", "written": "item_written", "first": "item_first", "last": "item_last"})
     asked = asked.withColumn("item_words", F.max("item_at").over(Window.partitionBy("item_id")) + WINDOW)
     if asked.count() <= SENT:
         asked = F.broadcast(asked)
     found = windows(documents, "doc_id").join(asked, "template")
     pair = lambda a, b: F.struct(F.col(a).alias("asked"), F.col(b).alias("found"))
     line = found.groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("start")).agg(
-        F.countDistinct("item_at").alias("matched"),
+        F.collect_set("item_at").alias("matched"),
+        F.collect_set(F.when(F.col("written") == F.col("item_written"), F.col("item_at"))).alias("verbatim"),
         F.collect_set(pair("item_first", "first")).alias("firsts"),
         F.collect_set(pair("item_last", "last")).alias("lasts"),
     )
     swaps = F.array_union("firsts", "lasts")
-    words = F.col("matched") + WINDOW - 1
+    alike = F.size(F.array_distinct(F.transform(swaps, lambda s: s["asked"]))) == F.size(swaps)
     line = line.select(
         "doc_id",
         "item_id",
         F.greatest("start", F.lit(0)).alias("at"),
-        words.alias("matched_words"),
+        (F.when(alike, F.size("matched")).otherwise(F.size("verbatim")) + WINDOW - 1).alias("matched_words"),
         "item_words",
         F.exists(swaps, lambda s: s["asked"] != s["found"]).alias("reworded"),
-        (F.size(F.array_distinct(F.transform(swaps, lambda s: s["asked"]))) == F.size(swaps)).alias("alike"),
     )
-    leaks = line.where((F.col("matched_words") >= F.least(F.lit(ALIGNED_WORDS), "item_words")) & F.col("alike"))
+    leaks = line.where(F.col("matched_words") >= F.least(F.lit(ALIGNED_WORDS), "item_words"))
     best = F.max_by(F.struct("at", "matched_words", "item_words", "reworded"), F.struct("matched_words", -F.col("at")))
     return leaks.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 

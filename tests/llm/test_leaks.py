@@ -35,6 +35,12 @@ def test_verbatim_and_changed_particulars(spark):
     assert got[1, 10].matched_words == got[1, 10].item_words
 
 
+def test_long_copy_with_one_of_two_equal_numbers_changed(spark):
+    copy = ASKED.replace("12 cents", "15 cents")
+    got = found(spark, [(1, copy)], [(1, ASKED)])
+    assert set(got) == {(1, 1)} and got[1, 1].reworded
+
+
 def test_part_of_a_question(spark):
     words = PLAIN.split()
     got = found(spark, [(1, " ".join(words[:13])), (2, " ".join(words[:12])), (3, "so " + " ".join(words[2:]) + " end")], [(1, PLAIN)])
