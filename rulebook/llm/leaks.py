@@ -1,8 +1,9 @@
 """Find benchmark questions in documents, also when their particulars were changed.
 
-Numbers, units and names are replaced by typed placeholders, so a question and
+Numbers, units and names of any number of words are replaced by typed placeholders, so a question and
 its copy with other particulars become the same template. Windows of template
-words are hashed and joined; the windows that agree must lie in one line, and
+words are hashed and joined; the windows that agree must lie in one line or in
+lines little shifted against each other, and
 a particular that the question repeats must be replaced alike throughout, unless
 enough words agree as written.
 Sparse probes first find the few documents for which all windows are formed.
@@ -23,6 +24,8 @@ WINDOW = 8
 PROBE, STRIDE = 5, 4
 #: Template words in one line that make a leak; a shorter question must match whole.
 ALIGNED_WORDS = 13
+#: Words by which parts of a question may be shifted against each other, as by a longer name.
+SHIFT = 8
 #: Most benchmark windows that are sent to every task; more are joined by a shuffle.
 SENT = 1_000_000
 
@@ -43,7 +46,9 @@ def particulars_marked(text: Column) -> Column:
     text = F.regexp_replace(text, rf"\p{{N}}(?<![\p{{L}}\p{{N}}{POINT}]\p{{N}}){digit}*", rf" {NUMBER}$0 ")
     text = F.regexp_replace(text, rf"({NUMBER}{digit}+ {{1,3}})({UNITS})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
     # A capital starts a name unless it starts a sentence.
-    return F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}\p{N},;] \p{Lu})\p{Ll}+", f"{NAME}$0")
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}\p{N},;] \p{Lu})\p{Ll}+", f"{NAME}$0")
+    # First and last names make one word.
+    return F.regexp_replace(text, rf" {NAME}(?<={NAME}\p{{L}}{{1,40}} {NAME})", POINT)
 
 
 def _words(marked: Column) -> Column:
@@ -106,24 +111,31 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         asked = F.broadcast(asked)
     found = windows(documents, "doc_id").join(asked, "template")
     pair = lambda a, b: F.struct(F.col(a).alias("asked"), F.col(b).alias("found"))
-    line = found.groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("start")).agg(
+    line = found.groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).cast("long").alias("start")).agg(
         F.collect_set("item_at").alias("matched"),
         F.collect_set(F.when(F.col("written") == F.col("item_written"), F.col("item_at"))).alias("verbatim"),
         F.collect_set(pair("item_first", "first")).alias("firsts"),
         F.collect_set(pair("item_last", "last")).alias("lasts"),
     )
+    shifted = Window.partitionBy("doc_id", "item_id").orderBy("start").rangeBetween(0, SHIFT)
+    sets = ["matched", "verbatim", "firsts", "lasts"]
+    own = F.struct(F.lit(True).alias("own"), *sets)
+    joined = F.struct(F.lit(False).alias("own"), *[F.array_distinct(F.flatten(F.collect_list(c).over(shifted))).alias(c) for c in sets])
+    line = line.select("doc_id", "item_id", "item_words", "start", F.array(own, joined).alias("lines"))
+    line = line.select("doc_id", "item_id", "item_words", "start", F.inline("lines"))
     swaps = F.array_union("firsts", "lasts")
     alike = F.size(F.array_distinct(F.transform(swaps, lambda s: s["asked"]))) == F.size(swaps)
     line = line.select(
         "doc_id",
         "item_id",
-        F.greatest("start", F.lit(0)).alias("at"),
+        F.greatest("start", F.lit(0)).cast("int").alias("at"),
         (F.when(alike, F.size("matched")).otherwise(F.size("verbatim")) + WINDOW - 1).alias("matched_words"),
         "item_words",
+        "own",
         F.exists(swaps, lambda s: s["asked"] != s["found"]).alias("reworded"),
     )
     leaks = line.where(F.col("matched_words") >= F.least(F.lit(ALIGNED_WORDS), "item_words"))
-    best = F.max_by(F.struct("at", "matched_words", "item_words", "reworded"), F.struct("matched_words", -F.col("at")))
+    best = F.max_by(F.struct("at", "matched_words", "item_words", "reworded"), F.struct("matched_words", "own", -F.col("at")))
     return leaks.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 

@@ -41,6 +41,16 @@ def test_long_copy_with_one_of_two_equal_numbers_changed(spark):
     assert set(got) == {(1, 1)} and got[1, 1].reworded
 
 
+def test_names_of_other_lengths(spark):
+    # Questions made up for the test.
+    inside = "how many apples does the farmer called Anna Smith sell at the market on a sunny day"
+    between = "the old farmer sells apples at the market near the river. Anna Smith buys nine of them and eats two on the way home"
+    documents = [(1, inside.replace("Anna Smith", "Bob")), (2, between.replace("Anna Smith", "Bob")), (3, inside.replace("Anna Smith", "Anna Maria Smith"))]
+    got = found(spark, documents, [(1, inside), (2, between)])
+    assert set(got) == {(1, 1), (2, 2), (3, 1)}
+    assert got[1, 1].matched_words == got[1, 1].item_words
+
+
 def test_part_of_a_question(spark):
     words = PLAIN.split()
     got = found(spark, [(1, " ".join(words[:13])), (2, " ".join(words[:12])), (3, "so " + " ".join(words[2:]) + " end")], [(1, PLAIN)])
