@@ -27,8 +27,6 @@ FAULTS = {"low_quality": ("quality", 0), "toxic": ("toxic", 1)}
 TOLERATED = 0.25
 #: Most labelled documents that the weights are fitted on; the lexicon counts all of them.
 FITTED = 20_000
-#: Most lexicon entries per fault.
-ENTRIES = 2_000
 #: Distinct entries a task holds before it passes their counts on.
 HELD = 300_000
 WORD = re.compile(r"\w+")
@@ -111,7 +109,7 @@ def _lexicon(labelled: DataFrame) -> list[str]:
         if not 0 < share < 1:
             continue
         surprise = F.abs(F.col(name) - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-        entries |= {r["entry"] for r in counts.where(surprise > 5).orderBy(surprise.desc(), "entry").limit(ENTRIES).select("entry").collect()}
+        entries |= {r["entry"] for r in counts.where(surprise > 5).select("entry").collect()}
     return sorted(entries)
 
 
