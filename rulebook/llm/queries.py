@@ -12,12 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebook.llm import archives, byte_pairs, leaks, near_copies, nearest_codes, page_text, quality, repeats, shards
+from rulebook.llm import archives, byte_pairs, leaks, near_copies, nearest_codes, page_text, quality, repeats, shards, token_files, vector_codes
 from rulebook.llm import token_counts as counts
 from rulebook.sources.tables import read_table
 
 #: Longest document, in tokens, that a training window takes whole.
 TOKEN_LIMIT = 2048
+#: Token id that ends each document in a training file.
+END_ID = 1
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -96,3 +98,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page and its number of characters."""
     return page_text.extract(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def vector_codes_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, their error and that of their label."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    books = vector_codes.learn_codebooks(embeddings)
+    coded = vector_codes.with_group_error(vector_codes.encode(embeddings, books, "vec_id", "label"), "label")
+    return coded.select("vec_id", "code", "error", F.col("group_error").alias("label_error"), F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files; return where each lies there and a checksum of its ids."""
+    folder = token_files.write_token_files(read_table(spark, tables_dir, "documents"), tokenizer_file(), END_ID)
+    written = token_files.read_token_files(spark, folder)
+    return written.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
