@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rulebook.llm import leaks, near_copies, queries, repeats
 from rulebook.llm.staging import saved
@@ -24,10 +23,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of nothing else go."""
-    left = repeats.remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("kept"), "n_removed")
-    joined = docs.join(left.where("n_removed = 0 or trim(kept) != ''"), "doc_id")
-    changed = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
-    return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    return repeats.without_repeats(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

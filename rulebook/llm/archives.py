@@ -44,16 +44,20 @@ class CaptureIndex:
 
 
 def url_key(url: str | None) -> str:
-    """The URL with its host reversed: ``com,example,www)/path?query``. Text that is no URL is its own key."""
+    """The URL with its host reversed: ``com,example,www)/path?query``. Text that is no URL is its own key.
+
+    Tabs, line feeds and backslashes are written as ``\\t``, ``\\n`` and ``\\\\``,
+    since a block of the index separates fields and lines by them.
+    """
     try:
         parts = urlsplit(url or "")
         host = parts.hostname
     except ValueError:
         host = None
-    if not host:
-        return url or ""
-    rest = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
-    return ",".join(reversed(host.split("."))) + ")" + rest
+    key = url or ""
+    if host:
+        key = ",".join(reversed(host.split("."))) + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+    return key.replace("\\", "\\\\").replace("\t", "\\t").replace("\n", "\\n")
 
 
 def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -150,7 +154,7 @@ def write_index(captures: DataFrame) -> CaptureIndex:
         for batch in batches:
             if out is None:
                 out, name = _opened(folder, "blocks")
-            held += [(_flat(key), *rest) for key, *rest in zip(*(c.to_pylist() for c in batch.columns))]
+            held += zip(*(c.to_pylist() for c in batch.columns))
             entries = []
             while len(held) >= BLOCK:
                 entries.append(block(held[:BLOCK]))
@@ -167,11 +171,6 @@ def write_index(captures: DataFrame) -> CaptureIndex:
     return CaptureIndex(directory)
 
 
-def _flat(key: str) -> str:
-    """A key without the characters that separate fields and lines of a block."""
-    return key.replace("\t", "%09").replace("\n", "%0A")
-
-
 def look_up(index: CaptureIndex, urls: DataFrame) -> DataFrame:
     """The captures of each distinct ``url``, null included: ``key, page_id, file, offset, length``."""
 
@@ -179,7 +178,7 @@ def look_up(index: CaptureIndex, urls: DataFrame) -> DataFrame:
         system, path = FileSystem.from_uri(index.directory)
         directory = ds.dataset(path, filesystem=system, format="parquet", exclude_invalid_files=False)
         for batch in batches:
-            keys = sorted({_flat(k) for k in batch.column("key").to_pylist()})
+            keys = sorted(set(batch.column("key").to_pylist()))
             if not keys:
                 continue
             near = directory.to_table(filter=(ds.field("last") >= keys[0]) & (ds.field("first") <= keys[-1])).to_pylist()

@@ -1,7 +1,8 @@
 """Judge documents by their own words and by the record of the site they come from.
 
-A lexicon of telling words, word beginnings and layout traits is counted over
-all labelled rows, and a logistic model weighs them. Site records are estimated
+Words, word beginnings and layout traits are hashed to entries, a fixed number
+of them. Entries are counted over all labelled rows, and a logistic model weighs
+the telling ones. Site records are estimated
 in two levels: a host's rate of bad documents is drawn towards the rate of all
 documents, and a path's rate towards its host's, the more the fewer documents
 it has. A document's evidence and its path's rate give the final probability.
@@ -10,12 +11,13 @@ it has. A document's evidence and its path's rate give the final probability.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,11 @@ from rulebook.llm.staging import saved, slices
 FAULTS = {"low_quality": ("quality", 0), "toxic": ("toxic", 1)}
 #: Greatest probability of a fault at which a document is kept.
 TOLERATED = 0.25
-#: Most labelled documents that the weights are fitted on; the lexicon counts all of them.
+#: About as many labelled documents as the weights are fitted on; all of them are counted.
 FITTED = 20_000
-#: Distinct entries a task holds before it passes their counts on.
+#: Entries that traits are hashed to. This bounds all memory that the classifier takes.
+ENTRIES = 1 << 22
+#: Distinct words whose entries a task holds.
 HELD = 300_000
 WORD = re.compile(r"\w+")
 
@@ -40,11 +44,13 @@ def capitals(text: str) -> int:
     return 10 * sum(n for c, n in found if c.isupper()) // (sum(n for c, n in found if c.isalpha()) or 1)
 
 
-def traits(text: str) -> set[str]:
-    """Words, word beginnings (``begin~``) and coarse layout traits (``=name>step``) of a text."""
-    words = WORD.findall(text.lower())
-    kinds = set(words)
-    found = kinds | {f"{w[:n]}~" for w in kinds for n in (4, 5, 6) if len(w) > n}
+def word_traits(word: str) -> list[str]:
+    """A word and its beginnings (``begin~``)."""
+    return [word, *(f"{word[:n]}~" for n in (4, 5, 6) if len(word) > n)]
+
+
+def layout_traits(text: str, words: list[str], kinds: set[str]) -> list[str]:
+    """Coarse traits of a text's layout (``=name>step``)."""
     length = max(len(text), 1)
     layout = {
         "capitals": capitals(text),
@@ -53,64 +59,84 @@ def traits(text: str) -> set[str]:
         "kinds": 10 * len(kinds) // max(len(words), 1) if len(words) > 20 else 10,
         "length": min(len(words), 64).bit_length(),
     }
-    return found | {f"={name}>{step}" for name, level in layout.items() for step in range(min(level, 12))}
+    return [f"={name}>{step}" for name, level in layout.items() for step in range(min(level, 12))]
+
+
+def entry(trait: str) -> int:
+    return zlib.crc32(trait.encode()) % ENTRIES
+
+
+class Entries:
+    """Entries of texts; those of words met before are held."""
+
+    def __init__(self) -> None:
+        self.of_word: dict[str, list[int]] = {}
+
+    def __call__(self, text: str) -> np.ndarray:
+        """The distinct entries of a text, in ascending order."""
+        words = WORD.findall(text.lower())
+        kinds = set(words)
+        if len(self.of_word) > HELD:
+            self.of_word.clear()
+        for word in kinds.difference(self.of_word):
+            self.of_word[word] = [entry(t) for t in word_traits(word)]
+        found = set(map(entry, layout_traits(text, words, kinds))).union(*map(self.of_word.__getitem__, kinds))
+        return np.sort(np.fromiter(found, np.int32, len(found)))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Weights of the lexicon entries, one column per fault, and the base log-odds."""
+    """The telling entries in ascending order, their weights, one column per fault, and the base log-odds."""
 
-    weights: dict[str, tuple[float, ...]]
-    base: tuple[float, ...]
-    trained_on: tuple[float, ...]
+    entries: np.ndarray
+    weights: np.ndarray
+    base: np.ndarray
+    trained_on: np.ndarray
 
-    def evidence(self, text: str) -> tuple[float, ...]:
-        """Log-odds of each fault beyond those of the training rows as a whole."""
-        found = [w for t in traits(text) if (w := self.weights.get(t))]
-        return tuple(sum(column) - t for column, t in zip(zip(self.base, *found), self.trained_on))
+    def __contains__(self, trait: str) -> bool:
+        return entry(trait) in self.entries
+
+    def evidence(self, found: np.ndarray) -> np.ndarray:
+        """Log-odds of each fault, for the entries of a text, beyond those of the training rows as a whole."""
+        return self.base + self.weights[_places(self.entries, found)].sum(0) - self.trained_on
+
+
+def _places(entries: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Places in ``entries`` of those that are found there."""
+    place = np.searchsorted(entries, found)
+    return place[entries[np.minimum(place, len(entries) - 1)] == found] if len(entries) else place[:0]
 
 
 def _log_odds(p):
     return np.log(p) - np.log1p(-p)
 
 
-def _lexicon(labelled: DataFrame) -> list[str]:
-    """Entries whose share among bad documents differs most surely from that among good ones."""
+def _telling(labelled: DataFrame) -> np.ndarray:
+    """Entries whose share among bad documents differs surely from that among good ones."""
     names = list(FAULTS)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {"n": Counter(), **{n: Counter() for n in names}}
-
-        def passed_on() -> pa.RecordBatch:
-            entries = list(held["n"])
-            columns = [pa.array(entries, pa.string()), *(pa.array([c[e] for e in entries], pa.int64()) for c in held.values())]
-            for counter in held.values():
-                counter.clear()
-            return pa.RecordBatch.from_arrays(columns, ["entry", "n", *names])
-
+        entries_of, counts = Entries(), np.zeros((1 + len(names), ENTRIES), np.int32)
         for part in slices(batches, "text"):
             for text, *marks in zip(*(part.column(c).to_pylist() for c in ("text", *names))):
-                found = traits(text)
-                held["n"].update(found)
-                for name, bad in zip(names, marks):
-                    if bad:
-                        held[name].update(found)
-            if len(held["n"]) > HELD:
-                yield passed_on()
-        yield passed_on()
-
-    used = labelled.select("text", *names).mapInArrow(counted, "entry string, n long, " + ", ".join(f"{n} long" for n in names))
+                found = entries_of(text)
+                for held, marked in zip(counts, [1, *marks]):
+                    if marked:
+                        held[found] += 1
+        used = np.flatnonzero(counts[0])
+        for some in np.array_split(used, len(used) // 100_000 + 1):
+            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *map(pa.array, counts[:, some])], ["entry", "n", *names])
+
+    used = labelled.select("text", *names).mapInArrow(counted, "entry int, n int, " + ", ".join(f"{n} int" for n in names))
     counts = used.groupBy("entry").agg(*[F.sum(c).alias(c) for c in ("n", *names)]).where("n >= 5")
-    counts = saved(counts, "lexicon_counts")
     totals = labelled.agg(F.count("*").alias("n"), *[F.sum(n).alias(n) for n in names]).first()
-    entries: set[str] = set()
+    tells = F.lit(False)
     for name in names:
         share = (totals[name] or 0) / max(totals["n"], 1)
-        if not 0 < share < 1:
-            continue
-        surprise = F.abs(F.col(name) - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-        entries |= {r["entry"] for r in counts.where(surprise > 5).select("entry").collect()}
-    return sorted(entries)
+        if 0 < share < 1:
+            tells |= F.abs(F.col(name) - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share)) > 5
+    # At most ENTRIES numbers.
+    return np.sort(counts.where(tells).select("entry").toArrow().column("entry").to_numpy())
 
 
 def train(documents: DataFrame, labels: DataFrame) -> Classifier:
@@ -118,36 +144,37 @@ def train(documents: DataFrame, labels: DataFrame) -> Classifier:
     marks = [(F.col(column) == bad).cast("int").alias(name) for name, (column, bad) in FAULTS.items()]
     marked = labels.select("doc_id", *marks).dropna().dropDuplicates(["doc_id"])
     labelled = saved(documents.select("doc_id", "text").dropna().join(marked, "doc_id"), "labelled_documents")
-    entries = _lexicon(labelled)
-    place = {e: i for i, e in enumerate(entries)}
+    entries = _telling(labelled)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries_of = Entries()
         for part in slices(batches, "text"):
-            found = [[place[t] for t in traits(text) if t in place] for text in part.column("text").to_pylist()]
+            found = [_places(entries, entries_of(text)).astype(np.int32) for text in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), *(part.column(n) for n in FAULTS)], ["found", *FAULTS])
 
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED)
+    # Chosen by a hash, so that every task picks its share.
+    share = FITTED / max(labelled.count(), 1)
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = sample.select("text", *FAULTS).mapInArrow(placed, "found array<int>, " + ", ".join(f"{n} int" for n in FAULTS)).toArrow()
     bad = np.array([rows.column(n).to_numpy() for n in FAULTS], float).T.reshape(-1, len(FAULTS))
-    rates = (bad.sum(0) + 0.01) / (len(bad) + 1)
-    lists = rows.column("found").to_pylist()
-    return _fitted(entries, lists, bad, rates)
+    return _fitted(entries, rows.column("found").combine_chunks(), bad)
 
 
-def _fitted(entries: list[str], lists: list[list[int]], bad: np.ndarray, rates: np.ndarray) -> Classifier:
+def _fitted(entries: np.ndarray, found: pa.ListArray, bad: np.ndarray) -> Classifier:
     """Logistic regression by full-batch steps scaled to each entry's past gradients."""
-    row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    col = np.fromiter((i for x in lists for i in x), int, len(row))
+    rates = (bad.sum(0) + 0.01) / (len(bad) + 1)
+    col = found.flatten().to_numpy()
+    row = np.repeat(np.arange(len(bad), dtype=np.int32), pc.list_value_length(found).to_numpy(zero_copy_only=False))
     weights, past = np.zeros((len(entries) + 1, len(FAULTS))), np.full((len(entries) + 1, len(FAULTS)), 1e-6)
     weights[-1] = _log_odds(rates)
-    for _ in range(200 if len(lists) else 0):
+    for _ in range(200 if len(bad) else 0):
         for k in range(len(FAULTS)):
-            score = np.bincount(row, weights[col, k], len(lists)) + weights[-1, k]
-            off = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - bad[:, k]) / len(lists)
+            score = np.bincount(row, weights[col, k], len(bad)) + weights[-1, k]
+            off = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - bad[:, k]) / len(bad)
             step = np.append(np.bincount(col, off[row], len(entries)), off.sum()) + 1e-5 * weights[:, k]
             past[:, k] += step**2
             weights[:, k] -= 0.5 * step / np.sqrt(past[:, k])
-    return Classifier({e: tuple(w) for e, w in zip(entries, weights.tolist())}, tuple(weights[-1].tolist()), tuple(_log_odds(rates).tolist()))
+    return Classifier(entries, weights[:-1], weights[-1], _log_odds(rates))
 
 
 def with_evidence(documents: DataFrame, classifier: Classifier) -> DataFrame:
@@ -156,8 +183,9 @@ def with_evidence(documents: DataFrame, classifier: Classifier) -> DataFrame:
     names = ["doc_id", "host", "path", *FAULTS]
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries_of = Entries()
         for part in slices(batches, "text"):
-            found = [shared.value.evidence(text) for text in part.column("text").to_pylist()]
+            found = np.array([shared.value.evidence(entries_of(text)) for text in part.column("text").to_pylist()]).tolist()
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names[:3]), *(pa.array(c) for c in zip(*found))], names)
 
     return documents.mapInArrow(judged, "doc_id long, host string, path string, " + ", ".join(f"{n} double" for n in FAULTS))
@@ -192,7 +220,7 @@ def judge(documents: DataFrame, labels: DataFrame, host: Column, path: Column) -
         F.coalesce("text", F.lit("")).alias("text"),
     )
     judged = saved(with_evidence(texts, classifier), "text_evidence")
-    base = {name: t for name, t in zip(FAULTS, classifier.trained_on)}
+    base = dict(zip(FAULTS, classifier.trained_on.tolist()))
     chance = lambda log_odds: 1 / (1 + F.exp(-log_odds))
     sums = [F.sum(chance(F.col(name) + base[name])).alias(f"{name}_sum") for name in FAULTS]
     paths = judged.groupBy("host", "path").agg(F.count("*").alias("n"), *sums)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rulebook.llm.hashing import ODD, mixed
 from rulebook.llm.staging import saved
@@ -60,7 +61,7 @@ class Block:
     def __init__(self, table: pa.Table, width: int):
         table = table.sort_by("doc_id")
         texts = [(t or "").encode() for t in table.column("text").to_pylist()]
-        self.width, self.doc_ids = width, table.column("doc_id").to_numpy()
+        self.table, self.width, self.doc_ids = table, width, table.column("doc_id").to_numpy()
         self.ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
         self.bytes = np.frombuffer(b"".join(texts), np.uint8)
         self.size = len(self.bytes)
@@ -202,7 +203,7 @@ class Sort:
             if whole_characters:
                 left = left.decode(errors="ignore").encode()
             rows.append((doc_id, b - a, int(out.sum()), int(np.count_nonzero(np.diff(out.astype(np.int8), prepend=0) == 1)), left))
-        return _table(rows, KEPT)
+        return _table(rows, KEPT).append_column("row", block.table.column("row"))
 
 
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -248,9 +249,10 @@ def _compare(table: pa.Table) -> pa.Table:
     return _table(list(zip([phase] * len(blocks), [part] * len(blocks), blocks, packed(told), packed(more))), TOLD)
 
 
-def _with_answers(blocks: DataFrame, told: DataFrame, step: Callable[[Sort], pa.Table], schema: str, width: int, parts: int) -> DataFrame:
+def _with_answers(blocks: DataFrame, told: DataFrame, step: Callable[[Sort], pa.Table], schema: str | StructType, width: int, parts: int) -> DataFrame:
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        return step(Sort(left, right, width, parts)) if len(left) else _table([], schema)
+        # Every answer belongs to a block that asked, so no block is missing here.
+        return step(Sort(left, right, width, parts))
 
     return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(run, schema)
 
@@ -261,21 +263,36 @@ def remove_repeats(documents: DataFrame, width: int = 50, whole_characters: bool
     A byte goes if it lies in ``width`` bytes in a row that also stand in a
     document with a smaller ``doc_id``. Passages overlap freely, never cross
     documents, and are judged on the texts as given. Returns ``doc_id, n_bytes,
-    n_removed, n_spans, kept``; with ``whole_characters`` the cut characters at
-    the edges of removed passages are left out of ``kept``. A null text counts
-    as empty. Rows with a null id are left out; rows that share an id do not
-    count as earlier than each other, and each is returned. Keys are compared
-    by 64-bit hashes.
+    n_removed, n_spans, kept, row``, where ``row`` is a struct of all columns of
+    the document but its text, whatever their names; with ``whole_characters``
+    the cut characters at the edges of removed passages are left out of
+    ``kept``. A null text counts as empty. Rows with a null id are left out;
+    rows that share an id do not count as earlier than each other, and each is
+    returned. Keys are compared by 64-bit hashes.
     """
     if width <= GRAM:
         raise ValueError(f"width must be over {GRAM}")
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"])
+    texts = documents.select(F.col("doc_id").cast("long"), "text", others.alias("row")).where("doc_id is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = size // BLOCK + 1
     parts = n // BLOCKS_PER_GROUP + 1
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n))).repartition(max(n // 4, 1), "block").persist(StorageLevel.DISK_ONLY)
     answers = texts.sparkSession.createDataFrame([], TOLD)
     for phase in (1, 2, 3):
-        asked = _with_answers(blocks, answers, lambda s, phase=phase: s.asked(phase), ASKED, width, parts)
+        asked = _with_answers(blocks.drop("row"), answers, lambda s, phase=phase: s.asked(phase), ASKED, width, parts)
         answers = answers.union(saved(asked.groupBy("part").applyInArrow(_compare, TOLD), "repeat_answers"))
-    return _with_answers(blocks, answers, lambda s: s.kept(whole_characters), KEPT, width, parts)
+    schema = StructType.fromDDL(KEPT).add(texts.schema["row"])
+    return _with_answers(blocks, answers, lambda s: s.kept(whole_characters), schema, width, parts)
+
+
+def without_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
+    """The documents without passages that an earlier one holds, in their own columns.
+
+    A document of which nothing but white space is left goes; one that had no
+    repeated passage stays as it is, also when it is empty. ``n_chars``, if there
+    is such a column, counts the characters left.
+    """
+    left = remove_repeats(documents, width, whole_characters=True).withColumn("kept", F.col("kept").cast("string"))
+    changed = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
+    return left.where("n_removed = 0 or trim(kept) != ''").select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in documents.columns])

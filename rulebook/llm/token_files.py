@@ -7,7 +7,7 @@ from a small directory of counts, is the place in the next level, so a token, a
 document or any other stretch is found by arithmetic alone.
 
 A folder of token files is a Parquet table without compression, one row per
-segment of some million ids. Documents follow each other in ascending order of
+segment of about a million ids. Documents follow each other in ascending order of
 their ids, within a segment, from segment to segment and from part to part.
 """
 
@@ -30,11 +30,11 @@ from rulebook.llm.staging import slices
 from rulebook.sinks.tables import new_run_folder
 
 #: Ids in a segment; a longer document has one of its own.
-SEGMENT = 4_000_000
+SEGMENT = 1_000_000
 #: Marks between two entries of a level's directory.
 STEP = 512
 #: Bytes of distinct words whose ids a task holds.
-HELD = 32 << 20
+HELD = 16 << 20
 #: White space that no token of the accepted files reaches across.
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 

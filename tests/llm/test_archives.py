@@ -52,3 +52,13 @@ def test_keys_and_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     index = archives.write_index(archives.write_archives(pages))
     assert archives.look_up(index, pages).collect() == []
+
+
+def test_addresses_with_separators(spark, monkeypatch):
+    monkeypatch.setattr(archives, "BLOCK", 20)
+    # Addresses made up for the test: tabs, line feeds and backslashes sort apart from their written form.
+    urls = ["page{}", "page\t{}", "page%09{}", "page\\t{}", "page\n{}", "http://example.com/a\\{}"]
+    rows = [(i, urls[i % len(urls)].format(i), f"<p>{i}</p>") for i in range(1_200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = archives.look_up(archives.write_index(archives.write_archives(pages)), pages).collect()
+    assert sorted(r.page_id for r in found) == list(range(1_200))
