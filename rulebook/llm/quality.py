@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,9 +31,9 @@ TOLERATED = 0.25
 #: About as many labelled documents as the weights are fitted on; all of them are counted.
 FITTED = 20_000
 #: Entries that traits are hashed to. This bounds all memory that the classifier takes.
-ENTRIES = 1 << 22
+ENTRIES = 1 << 21
 #: Distinct words whose entries a task holds.
-HELD = 300_000
+HELD = 150_000
 WORD = re.compile(r"\w+")
 
 
@@ -66,11 +67,16 @@ def entry(trait: str) -> int:
     return zlib.crc32(trait.encode()) % ENTRIES
 
 
+def packed(traits: list[str]) -> bytes:
+    """Entries of traits as 32-bit numbers, a few bytes instead of a list."""
+    return array("i", map(entry, traits)).tobytes()
+
+
 class Entries:
     """Entries of texts; those of words met before are held."""
 
     def __init__(self) -> None:
-        self.of_word: dict[str, list[int]] = {}
+        self.of_word: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> np.ndarray:
         """The distinct entries of a text, in ascending order."""
@@ -79,9 +85,8 @@ class Entries:
         if len(self.of_word) > HELD:
             self.of_word.clear()
         for word in kinds.difference(self.of_word):
-            self.of_word[word] = [entry(t) for t in word_traits(word)]
-        found = set(map(entry, layout_traits(text, words, kinds))).union(*map(self.of_word.__getitem__, kinds))
-        return np.sort(np.fromiter(found, np.int32, len(found)))
+            self.of_word[word] = packed(word_traits(word))
+        return np.unique(np.frombuffer(packed(layout_traits(text, words, kinds)) + b"".join(map(self.of_word.__getitem__, kinds)), np.int32))
 
 
 @dataclass(frozen=True)
