@@ -35,27 +35,35 @@ def _event_order() -> Column:
     return F.struct(F.col("changed_at"), F.col("change_id"))
 
 
-def apply_changes(scripts: DataFrame, changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The corpus after the feed: the last change of each script decides.
+def last_versions(scripts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The deciding version of every script: ``script_id, op, text, updated_at, source``.
 
-    ``D`` removes the script; ``I`` and ``U`` set its text and ``updated_at``
-    to the change's ``changed_at``. Scripts without changes keep their row.
-    ``keep`` names further corpus columns to carry for scripts that existed;
-    they are null for scripts that exist only through the feed.
+    The last change decides, whatever it is; ``D`` means that the script is gone
+    since ``updated_at``. ``source`` is 'change', or 'table' without changes.
     Redelivered rows need no separate pass: copies tie and give one winner.
     """
     base = scripts.select(
         "script_id",
         F.struct(F.lit(0).alias("p"), F.col("updated_at").alias("at"), F.lit(None).cast("bigint").alias("id")).alias("_v"),
-        F.struct(F.lit("I").alias("op"), F.col("text"), F.col("updated_at")).alias("_row"),
+        F.struct(F.lit("I").alias("op"), F.col("text"), F.col("updated_at"), F.lit("table").alias("source")).alias("_row"),
     )
     feed = changes.select(
         "script_id",
         F.struct(F.lit(1).alias("p"), F.col("changed_at").alias("at"), F.col("change_id").alias("id")).alias("_v"),
-        F.struct(F.col("op"), F.col("text"), F.col("changed_at").alias("updated_at")).alias("_row"),
+        F.struct(F.col("op"), F.col("text"), F.col("changed_at").alias("updated_at"), F.lit("change").alias("source")).alias("_row"),
     )
-    latest = base.unionByName(feed).groupBy("script_id").agg(F.max_by("_row", "_v").alias("_row"))
-    out = latest.where(F.col("_row.op") != "D").select("script_id", "_row.text", "_row.updated_at")
+    return base.unionByName(feed).groupBy("script_id").agg(F.max_by("_row", "_v").alias("_row")).select("script_id", "_row.*")
+
+
+def apply_changes(scripts: DataFrame, changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The corpus after the feed: the last change of each script decides.
+
+    ``D`` removes the script; ``I`` and ``U`` set its text and ``updated_at``
+    to the change's ``changed_at``. Scripts without changes keep their row.
+    ``keep`` names further corpus columns to carry for scripts that existed;
+    they are null for scripts that exist only through the feed.
+    """
+    out = last_versions(scripts, changes).where(F.col("op") != "D").select("script_id", "text", "updated_at")
     if keep:
         out = out.join(scripts.select("script_id", *keep), "script_id", "left")
     return out

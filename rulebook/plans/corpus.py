@@ -8,10 +8,12 @@ folder (``spark.checkpoint.dir``) and return what was written, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebook.operators import analytics, audit, classify, extract, render, repair, similarity
+from rulebook.operators import analytics, audit, classify, extract, lineage, render, repair, similarity
 from rulebook.settings import DEFAULT_FORMAT, ScriptFormat
 from rulebook.sinks import files
 from rulebook.sources.tables import read_table, spread
@@ -114,8 +116,8 @@ def repair_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 REPAIR_OUTPUT_FIELDS = ("rule_seq", "code", "status", "deadline", "expected_code", "code_usable", "renumbered", "new_code", "param_changed", "cells")
 
 
-def run_repair(scripts: DataFrame, out_root: str, fix_deadlines: bool = True) -> dict[str, str]:
-    """The end-to-end repair job over a corpus table.
+def repair_outputs(scripts: DataFrame, write: Callable[[DataFrame, str], str], fix_deadlines: bool = True) -> dict[str, str]:
+    """The end-to-end repair of a corpus table, each output given to ``write`` with its name.
 
     Parses every script once and writes a per-script table holding the
     repaired text and, per rule, only the fields the outputs need; the
@@ -123,27 +125,33 @@ def run_repair(scripts: DataFrame, out_root: str, fix_deadlines: bool = True) ->
     all derived from that written table, so the parse is not repeated per
     output and the intermediate stays close to the size of the corpus.
     Content never fails the job: malformed scripts become findings or pass
-    through. Returns the written folders by output name.
+    through. The per-script table keeps further columns of ``scripts``. Returns
+    the written folders by output name.
     """
     spark = scripts.sparkSession
     repaired = render.with_catalog(repair.repair_rules(extract.parse_scripts(scripts), fix_deadlines=fix_deadlines))
     lean = repaired.select(
-        "script_id",
+        *[c for c in scripts.columns if c != "text"],
         "n_rules",
         "repaired_text",
         F.transform("rules", lambda r: F.struct(*[r[f].alias(f) for f in REPAIR_OUTPUT_FIELDS])).alias("rules"),
     )
-    out = {"rules": publish(lean, f"{out_root}/rules")}
+    out = {"rules": write(lean, "rules")}
     rules = spark.read.parquet(out["rules"])
-    out["stats"] = publish(audit.rule_stats(rules), f"{out_root}/stats")
-    out["code_findings"] = publish(audit.audit_codes(rules), f"{out_root}/code_findings")
+    out["stats"] = write(audit.rule_stats(rules), "stats")
+    out["code_findings"] = write(audit.audit_codes(rules), "code_findings")
     if fix_deadlines:
-        out["param_findings"] = publish(audit.audit_deadlines(rules), f"{out_root}/param_findings")
-    out["scripts"] = files.write_scripts_table(repair.assemble_scripts(rules), f"{out_root}/scripts")
-    out["catalog"] = publish(render.rule_catalog(rules), f"{out_root}/catalog")
+        out["param_findings"] = write(audit.audit_deadlines(rules), "param_findings")
+    out["scripts"] = write(repair.assemble_scripts(rules).select("script_id", "text"), "scripts")
+    out["catalog"] = write(render.rule_catalog(rules), "catalog")
     return out
 
 
+def run_repair(scripts: DataFrame, out_root: str, fix_deadlines: bool = True) -> dict[str, str]:
+    """Repair a corpus table; every output is a table of its own under ``out_root``. Returns their folders by name."""
+    return repair_outputs(scripts, lambda df, name: publish(df, f"{out_root}/{name}"), fix_deadlines)
+
+
 def _repair_job(spark: SparkSession, tables_dir: str, fix_deadlines: bool) -> DataFrame:
     root = job_folder(spark, "repair_corpus" if fix_deadlines else "repair_corpus_keep_params", tables_dir)
     out = run_repair(read_corpus(spark, tables_dir), root, fix_deadlines)
@@ -327,6 +335,11 @@ def rules_mentioning_token(spark: SparkSession, tables_dir: str, token: str = IM
     return analytics.rules_mentioning_token(parsed_corpus(spark, tables_dir), token)
 
 
+def rule_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tables that every rule reads, to find the rules that a late or changed table affects."""
+    return lineage.rule_source_tables(parsed_corpus(spark, tables_dir))
+
+
 def review_sample_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.sample_rules(parsed_corpus(spark, tables_dir, "system"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebook.functions.time import utc_day
-from rulebook.operators import audit, extract, feed, repair
+from rulebook.operators import audit, extract, feed, lineage, repair
 from rulebook.plans import incremental
 from rulebook.sources.tables import read_table, spread
 from rulebook.sinks.tables import job_folder, publish, work_root
@@ -151,6 +151,17 @@ def status_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chain.select("script_id", "change_id", "changed_at", F.inline(flips))
 
 
+def rule_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every rule standing today, the change and author that brought in its present SQL.
+
+    Each version is parsed once; of its rules only digests are kept.
+    """
+    work_root(spark)
+    scripts = lineage.rule_keys(read_scripts(spark, tables_dir).select("script_id", "text")).checkpoint()
+    changes = feed.dedupe_feed(read_changes(spark, tables_dir)).drop("received_at")
+    return lineage.rule_origins(scripts, lineage.rule_keys(changes).checkpoint())
+
+
 def text_summary(df: DataFrame, *keys: str) -> DataFrame:
     """Per row with text: rule counts and finding counts after the full repair."""
     repaired = repair.repair_rules(extract.parse_scripts(df.select(*keys, "text")))

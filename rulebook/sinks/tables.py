@@ -14,7 +14,8 @@ import datetime as dt
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -71,19 +72,45 @@ def publish(
     Parquet. ``batch_id`` records which stream micro-batch produced the
     version (see :func:`committed_batch`). Returns the version folder.
     """
-    spark = df.sparkSession
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    folder = f"{root.rstrip('/')}/v={version}"
+    folder = _version_folder(root)
     writer = df.write.mode("errorifexists")
     if write is None:
         writer.parquet(folder)
     else:
         write(writer, folder)
+    _commit(df.sparkSession, root, folder, batch_id)
+    return folder
+
+
+@contextmanager
+def publishing(spark: SparkSession, root: str) -> Iterator[Callable[[DataFrame, str], str]]:
+    """Publish several tables as one version of ``root``.
+
+    Gives a function that writes a table under a name and returns its folder.
+    All tables appear together when the block ends; if it fails, none does, and
+    readers keep the version before.
+    """
+    folder = _version_folder(root)
+
+    def write(df: DataFrame, name: str) -> str:
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return f"{folder}/{name}"
+
+    yield write
+    _commit(spark, root, folder, None)
+
+
+def _version_folder(root: str) -> str:
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    return f"{root.rstrip('/')}/v={version}"
+
+
+def _commit(spark: SparkSession, root: str, folder: str, batch_id: int | None) -> None:
+    version = folder.rsplit("/v=", 1)[1]
     commit = spark.createDataFrame(
         [(version, folder, batch_id)], "version string, folder string, batch_id bigint"
     ).withColumn("committed_at", F.current_timestamp())
     commit.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
-    return folder
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:

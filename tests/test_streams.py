@@ -148,3 +148,16 @@ def test_findings_stream_exactly_once(spark, n_files):
         [(i, "code_mismatch") for i in range(1, 7)] + [(i, "param_t1") for i in range(1, 7)]
     )
     assert {r.code for r in found if r.kind == "param_t1"} == {"AM00001"}
+
+
+def test_a_replaced_table_is_processed_anew(spark, small_tables):
+    tables = Path(tempfile.mkdtemp(prefix="growing-tables-"))
+    rows = pd.read_parquet(f"{small_tables}/script_changes.parquet")
+    shutil.copy(f"{small_tables}/scripts.parquet", tables)
+    for n in (10, len(rows)):
+        rows.head(n).to_parquet(tables / "script_changes.parquet", coerce_timestamps="us")
+        current = feed.apply_script_changes(spark, str(tables)).select("script_id")
+        # A second run over the same file adds nothing.
+        for _ in range(2):
+            assert same(streams.stream_dedupe_change_feed(spark, str(tables)), feed.dedupe_change_feed(spark, str(tables)))
+            assert same(streams.stream_repair_changes(spark, str(tables)).select("script_id"), current)
