@@ -88,6 +88,7 @@ def deal(documents: DataFrame, shards: int = 8) -> DataFrame:
     ``size`` is the text's bytes plus one, ``slot`` numbers each shard's
     documents from 0 without gaps. ``documents`` has ``doc_id``, ``text``,
     ``source`` and ``lang``; nulls count as empty. Repeated rows are each dealt.
+    Equal texts share a shard unless they are more than a shard takes.
     """
     text = F.coalesce("text", F.lit(""))
     dealt = documents.select(
@@ -101,7 +102,7 @@ def deal(documents: DataFrame, shards: int = 8) -> DataFrame:
     total = dealt.agg(F.sum("size")).first()[0] or 0
     target = max(total / shards, 1)
     groups = dealt.groupBy("digest").agg(F.sum("size").alias("bytes"))
-    oversized = [r["digest"] for r in groups.where(F.col("bytes") > target / 2).collect()]
+    oversized = [r["digest"] for r in groups.where(F.col("bytes") > target).collect()]
     part = F.when(F.col("digest").isin(*oversized), F.pmod(F.xxhash64("doc_id"), F.lit(int(2 * shards / LARGE)))).otherwise(0) if oversized else F.lit(0)
     dealt = dealt.withColumn("part", part.cast("long"))
     tie = F.shiftrightunsigned(F.xxhash64("digest", "part"), 64 - TIE)

@@ -35,3 +35,10 @@ def test_one_text_fills_a_third(spark):
     df = spark.createDataFrame([(i, t, "s", None, 1) for i, t in texts], "doc_id long, text string, source string, lang string, shard int")
     check(deal(df).collect(), texts)
     assert deal(df.limit(0)).collect() == []
+
+
+def test_a_text_that_fills_most_of_a_shard_stays_together(spark):
+    texts = [(i, "copied text " * 9 if i < 880 else f"text {i:05} " * 9 + "x") for i in range(8000)]
+    df = spark.createDataFrame([(i, t, "s", "en") for i, t in texts], "doc_id long, text string, source string, lang string")
+    groups = check(deal(df).collect(), texts)
+    assert all(len(s) == 1 for s in groups.values())
