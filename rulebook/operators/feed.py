@@ -175,12 +175,13 @@ def author_change_summary(changes: DataFrame, findings_per_change: DataFrame) ->
     )
 
 
-def version_chain(scripts: DataFrame, changes: DataFrame, carry: list[str]) -> DataFrame:
+def version_chain(scripts: DataFrame, changes: DataFrame, carry: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Every version of every script with the carried columns of its predecessor.
 
     Versions are the corpus row (if any) then the distinct changes in event
     order; a delete ends the chain, so the version after it has none.
-    ``scripts`` and ``changes`` must already hold the ``carry`` columns.
+    ``scripts`` and ``changes`` must already hold the ``carry`` columns, and
+    those in ``keep``, which stay with their own version.
     ``has_prev`` tells whether a predecessor exists.
     """
     base = scripts.select(
@@ -191,9 +192,10 @@ def version_chain(scripts: DataFrame, changes: DataFrame, carry: list[str]) -> D
         F.lit(0).alias("_p"),
         F.make_date(F.lit(1), F.lit(1), F.lit(1)).alias("_day"),
         *carry,
+        *keep,
     )
     feed = changes.select(
-        "script_id", "change_id", "op", "changed_at", F.lit(1).alias("_p"), F.to_date("changed_at").alias("_day"), *carry
+        "script_id", "change_id", "op", "changed_at", F.lit(1).alias("_p"), F.to_date("changed_at").alias("_day"), *carry, *keep
     )
     versions = base.unionByName(feed)
     chained = lag_by_chunks(versions, "script_id", "_day", ["_p", "changed_at", "change_id"], ["op", *carry])

@@ -1,4 +1,4 @@
-"""Where rules come from: the tables their SQL reads, and the change that brought the SQL in."""
+"""Where rules come from: the tables their SQL reads, the change that brought the SQL in, and their past."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulebook.functions.windows import lag_by_chunks
 from rulebook.operators import audit, extract, feed
 from rulebook.settings import DEFAULT_FORMAT, ScriptFormat
 
@@ -160,3 +161,36 @@ def rule_origins(scripts: DataFrame, changes: DataFrame) -> DataFrame:
     rules = standing.select("script_id", F.posexplode("last.keys").alias("place", "key"))
     found = rules.join(origins, ["script_id", "key"])
     return found.select("script_id", (F.col("place") + 1).cast("int").alias("rule_seq"), "origin.change_id", "origin.author", "origin.changed_at")
+
+
+def standing_rules(texts: DataFrame, fmt: ScriptFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Replace ``text`` by ``rules``, what an audit depends on, and ``keys``, a digest of each rule, both in rule order."""
+    fields = lambda r: F.struct(r["code"].alias("code"), audit.is_active(r["status"], fmt).alias("active"), r["rule_sql"].alias("rule_sql"))
+    parsed = extract.parse_scripts(texts, fmt).withColumn("rules", F.transform("rules", fields))
+    keys = F.transform("rules", lambda r: F.unhex(F.md5(F.to_json(r))))
+    return parsed.select(*[c for c in texts.columns if c != "text"], "rules", keys.alias("keys"))
+
+
+def rule_history(scripts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every rule's past: ``script_id, rule_seq, valid_from, valid_to, code, active, rule_sql``.
+
+    Both tables are as :func:`standing_rules` returns them, with at most one
+    change per script and instant. A row holds from ``valid_from`` on, null for
+    the corpus row, until just before ``valid_to``, null if it still does. Rows
+    follow each other at one position of a script: a version that leaves the
+    position as it was adds none.
+    """
+    chain = feed.version_chain(scripts, changes, ["keys"], keep=("rules",))
+    none = F.array().cast("array<binary>")
+    chain = chain.withColumn("before", F.when(F.col("has_prev"), F.coalesce("prev_keys", none)).otherwise(none))
+    places = F.sequence(F.lit(0), F.greatest(F.size("keys"), F.size("before")))
+    altered = F.filter(places, lambda i: ~F.get("keys", i).eqNullSafe(F.get("before", i)))
+    turns = chain.select("script_id", "changed_at", "rules", F.explode(altered).alias("place"))
+    turns = turns.select(F.struct("script_id", "place").alias("position"), "changed_at", F.get("rules", F.col("place")).alias("rule"))
+    # Read backwards, the row before a turn is the next one, where it ends. The corpus row is the first of all.
+    back = F.coalesce(-F.unix_micros("changed_at"), F.lit((1 << 63) - 1))
+    turns = turns.withColumn("_back", back).withColumn("_day", F.expr("_back div 86400000000"))
+    periods = lag_by_chunks(turns, "position", "_day", ["_back"], ["changed_at"]).where("rule is not null")
+    return periods.select(
+        "position.script_id", (F.col("position.place") + 1).cast("int").alias("rule_seq"), F.col("changed_at").alias("valid_from"), F.col("prev_changed_at").alias("valid_to"), "rule.*"
+    )

@@ -162,6 +162,16 @@ def rule_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lineage.rule_origins(scripts, lineage.rule_keys(changes).checkpoint())
 
 
+def rule_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the past of every rule with its periods, to read an audit result of any day beside the rule of that day."""
+    root = job_folder(spark, "rule_history", tables_dir)
+    scripts = lineage.standing_rules(read_scripts(spark, tables_dir).select("script_id", "text")).checkpoint()
+    # Of several changes to a script at one instant only the last ever stood.
+    last = read_changes(spark, tables_dir).groupBy("script_id", "changed_at").agg(F.max_by(F.struct("change_id", "op", "text"), "change_id").alias("c"))
+    changes = lineage.standing_rules(last.select("script_id", "changed_at", "c.*")).checkpoint()
+    return spark.read.parquet(publish(lineage.rule_history(scripts, changes), root))
+
+
 def text_summary(df: DataFrame, *keys: str) -> DataFrame:
     """Per row with text: rule counts and finding counts after the full repair."""
     repaired = repair.repair_rules(extract.parse_scripts(df.select(*keys, "text")))

@@ -94,3 +94,29 @@ def test_dropped_moved_and_renumbered_rules(spark):
     rows = [(i, "s", op, text, when, f"u{i}") for i, op, text, when in versions] + [(9, "t", "D", None, at(1), "u9"), (10, "t", "I", script(("A1", "t")), at(4), None)]
     found = lineage.rule_origins(base, lineage.rule_keys(spark.createDataFrame(rows, schema))).collect()
     assert sorted((r.script_id, r.rule_seq, r.change_id, r.author) for r in found) == [("s", 1, 3, "u3"), ("s", 2, None, None), ("s", 3, None, None), ("t", 1, 10, None)]
+
+
+def test_history_equals_the_corpus_at_every_instant(spark, any_tables):
+    scripts = [(r.script_id, r.text) for r in spark.read.parquet(f"{any_tables}/scripts.parquet").collect()]
+    changes = {c.change_id: c for c in spark.read.parquet(f"{any_tables}/script_changes.parquet").collect()}
+    texts = sorted({t for _, t in scripts if t} | {c.text for c in changes.values() if c.text})
+    parsed = extract.parse_scripts(corpus(spark, {str(i): t for i, t in enumerate(texts)})).select("script_id", "rules.rule_sql", "rules.code", "rules.status").collect()
+    rules = {texts[int(r.script_id)]: [(c, s == "1", q) for q, c, s in zip(r.rule_sql, r.code, r.status)] for r in parsed}
+    # What stands at each instant of a script, and from it the periods of each position.
+    versions = {s: {None: t} for s, t in scripts}
+    for c in sorted(changes.values(), key=lambda c: (c.changed_at, c.change_id)):
+        versions.setdefault(c.script_id, {})[c.changed_at] = None if c.op == "D" else c.text
+    want = set()
+    for script, chain in versions.items():
+        open_ = {}
+        for at, text in chain.items():
+            now = dict(enumerate(rules.get(text, []), 1))
+            for seq in {*open_, *now}:
+                if seq in open_ and open_[seq][1] != now.get(seq):
+                    want.add((script, seq, open_[seq][0], at, *open_.pop(seq)[1]))
+                if seq in now and seq not in open_:
+                    open_[seq] = (at, now[seq])
+        want |= {(script, seq, at, None, *rule) for seq, (at, rule) in open_.items()}
+    got = jobs.rule_history(spark, any_tables).collect()
+    assert len(got) == len(set(got))
+    assert set(map(tuple, got)) == want
