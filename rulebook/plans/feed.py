@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebook.functions.time import utc_day
-from rulebook.operators import audit, extract, feed, lineage, repair
+from rulebook.operators import audit, extract, feed, gate, lineage, repair
 from rulebook.plans import incremental
 from rulebook.sources.tables import read_table, spread
-from rulebook.sinks.tables import job_folder, publish, work_root
+from rulebook.sinks.tables import job_folder, publish, publishing, work_root
 
 # Instant of the time-travel report.
 AS_OF_INSTANT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -346,3 +346,21 @@ def daily_script_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(dead, F.lit(0)).otherwise(F.col("code_findings")).cast("bigint").alias("code_findings"),
         F.when(dead, F.lit(0)).otherwise(F.col("param_findings")).cast("bigint").alias("param_findings"),
     )
+
+
+def gate_script_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Let only changes into the corpus that do not make a script worse.
+
+    Publishes together the verdicts, the corpus made of the accepted changes,
+    and the changes held back for review with their findings.
+    """
+    root = job_folder(spark, "gate_script_changes", tables_dir)
+    scripts, changes = read_scripts(spark, tables_dir), feed.dedupe_feed(read_changes(spark, tables_dir))
+    counted = lambda df, *keys: text_summary(df, *keys).withColumn("findings", F.col("code_findings") + F.col("param_findings")).checkpoint()
+    with publishing(spark, root) as write:
+        verdicts = gate.gate_changes(counted(scripts, "script_id"), counted(changes, "script_id", "change_id", "op", "changed_at"))
+        verdicts = spark.read.parquet(write(verdicts, "verdicts"))
+        write(feed.apply_changes(scripts, changes.join(verdicts.where("accepted"), ["change_id", "script_id"], "left_semi")), "corpus")
+        held = verdicts.where("not accepted").select("change_id", "findings", "standing_findings")
+        write(changes.join(held, "change_id"), "held_back")
+    return verdicts
