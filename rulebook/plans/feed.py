@@ -274,7 +274,7 @@ def incremental_repair_since_last_run(spark: SparkSession, tables_dir: str) -> D
         read_scripts(spark, tables_dir),
         read_changes(spark, tables_dir),
         read_runs(spark, tables_dir),
-        f"{root}/repaired_scripts",
+        f"{root}/current_scripts",
         f"{root}/run_log",
     )
 

@@ -2,8 +2,8 @@
 
 A run reads the greatest watermark of the runs that succeeded (failed and
 running runs never count), repairs the scripts whose changes arrived after
-it, upserts them into the repaired-scripts table and drops deleted ones, and
-only after that table is committed appends its own run record. A crash
+it, merges them into the repaired-scripts table (writing the touched scripts
+alone, see :mod:`rulebook.streaming.merge`), and only after that table is committed appends its own run record. A crash
 before the record is written leaves the old watermark in place, so the next
 run redoes the same work and publishes the same table.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rulebook.operators import extract, feed, repair
 from rulebook.sinks.tables import current_folder, publish
+from rulebook.streaming.merge import merge_latest
 
 RUN_LOG_SCHEMA = (
     "run_id bigint, started_at timestamp, finished_at timestamp, status string, fix_deadlines boolean, watermark timestamp"
@@ -61,21 +62,20 @@ def run_incremental_repair(
     appended under ``run_log_root``). The run record, whose watermark is the
     latest arrival in the feed, is appended only after the output table is
     committed. An output folder without a committed table is started from
-    the repair of the whole current corpus. Returns this run's touched rows.
+    the repair of the whole current corpus; later runs replace what earlier ones
+    wrote. Returns this run's touched rows.
     """
     spark = scripts.sparkSession
     started = dt.datetime.now(dt.timezone.utc)
     head = changes.agg(F.max("received_at").alias("m")).first()["m"]
     result = spark.read.parquet(publish(touched_repairs(scripts, changes, runs, fix_deadlines), f"{output_root}_touched"))
-    previous = current_folder(spark, output_root)
-    if previous is None:
+    merged = result
+    if current_folder(spark, output_root) is None:
         # No earlier output to update: start the table from the whole current corpus.
         current = feed.apply_changes(scripts, changes).select("script_id", "text")
-        merged = repair.repair_rules(extract.parse_scripts(current), fix_deadlines=fix_deadlines).select("script_id", "repaired_text")
-    else:
-        old = spark.read.parquet(previous).join(result.select("script_id"), "script_id", "left_anti")
-        merged = old.unionByName(result.where(~F.col("deleted")).select("script_id", "repaired_text"))
-    publish(merged, output_root)
+        repaired = repair.repair_rules(extract.parse_scripts(current), fix_deadlines=fix_deadlines)
+        merged = repaired.select("script_id", F.lit(False).alias("deleted"), "repaired_text")
+    merge_latest(merged.withColumn("_version", F.lit(started)), output_root, "script_id")
     next_id = runs.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).first()[0]
     record = spark.createDataFrame(
         [(next_id, started, dt.datetime.now(dt.timezone.utc), "succeeded", fix_deadlines, head)], RUN_LOG_SCHEMA

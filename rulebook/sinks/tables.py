@@ -6,6 +6,10 @@ Readers take the newest committed version, so they see either the old or
 the new output, never a half-written one, and a rerun replaces the output
 by publishing a newer version. A crashed write leaves an uncommitted folder
 that no reader looks at.
+
+A table that changes a little at a time can keep its rows in several parts:
+a commit then names every folder that belongs to the version, so adding rows
+writes those rows alone (see :mod:`rulebook.streaming.merge`).
 """
 
 from __future__ import annotations
@@ -16,11 +20,22 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+COMMIT_SCHEMA = (
+    "version string, folder string, batch_id bigint, keys array<string>, parts array<struct<folder: string, rows: bigint>>"
+)
+
+
+class Part(NamedTuple):
+    """One folder of a table that is kept in several."""
+
+    folder: str
+    rows: int
 
 
 def work_root(spark: SparkSession) -> str:
@@ -82,6 +97,34 @@ def publish(
     return folder
 
 
+def publish_part(df: DataFrame, root: str, keys: list[str], before: list[Part], batch_id: int | None = None) -> list[Part]:
+    """Write ``df`` as one part and commit the parts ``before`` it and this one as a new version.
+
+    ``keys`` names the columns by which rows of later parts replace earlier
+    ones. Returns the parts of the new version.
+    """
+    spark = df.sparkSession
+    folder = _version_folder(root)
+    df.write.mode("errorifexists").parquet(folder)
+    parts = [*before, Part(folder, spark.read.parquet(folder).count())]
+    _commit(spark, root, folder, batch_id, keys, parts)
+    return parts
+
+
+def current_parts(spark: SparkSession, root: str) -> tuple[list[str], list[Part]]:
+    """Key columns and parts, oldest first, of the newest committed version; no parts before the first commit.
+
+    A version published whole is one part without key columns.
+    """
+    commits = _commits(spark, root)
+    newest = None if commits is None else commits.agg(F.max_by(F.struct("folder", "keys", "parts"), "version").alias("c")).first()["c"]
+    if newest is None:
+        return [], []
+    if newest["parts"] is None:
+        return [], [Part(newest["folder"], spark.read.parquet(newest["folder"]).count())]
+    return newest["keys"], [Part(p["folder"], p["rows"]) for p in newest["parts"]]
+
+
 @contextmanager
 def publishing(spark: SparkSession, root: str) -> Iterator[Callable[[DataFrame, str], str]]:
     """Publish several tables as one version of ``root``.
@@ -105,17 +148,23 @@ def _version_folder(root: str) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
 
-def _commit(spark: SparkSession, root: str, folder: str, batch_id: int | None) -> None:
+def _commit(
+    spark: SparkSession,
+    root: str,
+    folder: str,
+    batch_id: int | None,
+    keys: list[str] | None = None,
+    parts: list[Part] | None = None,
+) -> None:
     version = folder.rsplit("/v=", 1)[1]
-    commit = spark.createDataFrame(
-        [(version, folder, batch_id)], "version string, folder string, batch_id bigint"
-    ).withColumn("committed_at", F.current_timestamp())
+    commit = spark.createDataFrame([(version, folder, batch_id, keys, parts)], COMMIT_SCHEMA)
+    commit = commit.withColumn("committed_at", F.current_timestamp())
     commit.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/{COMMITS}")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +28,7 @@ from rulebook.operators import audit, extract, render, repair
 from rulebook.sinks.tables import current_folder, publish
 from rulebook.sources.landed import content_status, decode_content, script_id_of_path
 from rulebook.functions.text import normalize_text
-from rulebook.streaming.merge import latest_per_key, merge_latest
+from rulebook.streaming.merge import current_rows, latest_per_key, merge_latest
 
 UPSERT_OPS = ("I", "U")
 
@@ -208,11 +208,12 @@ def _landed_stats(df: DataFrame) -> DataFrame:
     )
 
 
-def landed_files_stream(files: DataFrame, root: str, quarantine_root: str, checkpoint: str) -> StreamingQuery:
-    """Per landed script id, keep the newest version's statistics; publish rejects with a reason.
+def landed_files_stream(files: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Per landed script id, keep the newest version's statistics in the table at ``root``.
 
     A version is (modification_time, content); a row with an older time than
-    one already seen for its path never replaces it.
+    one already seen for its path never replaces it. Files that cannot be read
+    are kept there with their status (see :func:`quarantined_files`).
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -222,13 +223,13 @@ def landed_files_stream(files: DataFrame, root: str, quarantine_root: str, check
             F.lit(False).alias("deleted"),
         )
         merge_latest(_landed_stats(latest_per_key(rows, "script_id")), root, "script_id", batch_id)
-        # Published on every attempt: a batch replayed after a crash between the two commits mends it.
-        spark = batch.sparkSession
-        table = spark.read.parquet(current_folder(spark, root))
-        rejects = table.where(F.col("status") != "ok").select(
-            "script_id", F.col("updated_at").alias("modification_time"), "length", F.col("status").alias("reason")
-        )
-        publish(rejects, quarantine_root, batch_id=batch_id)
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer)
+
+
+def quarantined_files(spark: SparkSession, root: str) -> DataFrame:
+    """The landed files whose newest version cannot be read, with the reason."""
+    return current_rows(spark, root).where(F.col("status") != "ok").select(
+        "script_id", F.col("updated_at").alias("modification_time"), "length", F.col("status").alias("reason")
+    )

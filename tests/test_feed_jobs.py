@@ -360,6 +360,7 @@ def test_incremental_run_updates_table_then_logs(spark, any_tables, tables):
     import tempfile
 
     from rulebook.plans import incremental
+    from rulebook.streaming.merge import current_rows
 
     s, c, _, r = tables
     root = tempfile.mkdtemp(prefix="incremental-")
@@ -370,7 +371,7 @@ def test_incremental_run_updates_table_then_logs(spark, any_tables, tables):
     touched = {row.script_id for row in first.collect()}
     d = distinct_changes(c)
     cur = apply(s, d)
-    out = {row.script_id: row.repaired_text for row in spark.read.parquet(f"{root}/out").collect()}
+    out = {row.script_id: row.repaired_text for row in current_rows(spark, f"{root}/out").collect()}
     assert out == {sid: brute.repair(text)[0] for sid, (text, _) in cur.items()}
     log = spark.read.parquet(f"{root}/log").collect()
     assert len(log) == 1 and log[0].status == "succeeded" and ts(log[0].watermark) == ts(d.received_at.max())
@@ -378,7 +379,7 @@ def test_incremental_run_updates_table_then_logs(spark, any_tables, tables):
     runs2 = runs.unionByName(spark.read.parquet(f"{root}/log"))
     second = incremental.run_incremental_repair(scripts, changes, runs2, f"{root}/out", f"{root}/log")
     assert second.count() == 0
-    again = {row.script_id: row.repaired_text for row in spark.read.parquet(incremental.current_folder(spark, f"{root}/out")).collect()}
+    again = {row.script_id: row.repaired_text for row in current_rows(spark, f"{root}/out").collect()}
     assert again == out
     assert touched
 
