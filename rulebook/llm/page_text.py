@@ -1,8 +1,8 @@
 """Extract the main text of web pages with a recurrent block labeller.
 
 A page becomes the sequence of its text blocks. Each block is described by
-hashes of the tags and class names it lies in, hashes of its words, and a few
-counts. A bidirectional LSTM reads the whole sequence in both directions and
+hashes of the tags and class names it lies in, the tags closed since the block
+before, hashes of its words, and a few counts. A bidirectional LSTM reads the whole sequence in both directions and
 labels every block as main text or not, so a block is judged by what stands
 before and after it as well. The network is small and runs in numpy; it is
 trained on laid-out pages that :func:`made_up_pages` composes, in which the place of the
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from functools import cache
 from html.parser import HTMLParser
 from zlib import crc32
@@ -31,9 +32,10 @@ INLINE = set(
 #: Elements without an end tag, and those whose content is never text of the page.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = {"script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas"}
-#: Elements that close an open one of the same kind when they begin.
-SIBLINGS = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-PATHS, WORDS, COUNTS = 96, 24, 6
+#: Elements that close an open one of the same kind when they begin, unless one of these lies between.
+LISTS, TABLES = {"ul", "ol", "menu"}, {"table"}
+SIBLINGS = {"li": LISTS, "dt": {"dl"}, "dd": {"dl"}, "tr": TABLES, "td": TABLES, "th": TABLES, "option": {"select"}, "p": None}
+PATHS, WORDS, COUNTS = 128, 24, 6
 INPUT, HIDDEN = PATHS + WORDS + COUNTS, 16
 
 
@@ -44,6 +46,8 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[tuple[str, ...], str, float]] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.counts: Counter[str] = Counter()
+        self.closed: set[str] = set()
         self.text: list[str] = []
         self.linked = self.unseen = 0
         self.feed(html)
@@ -54,7 +58,8 @@ class Blocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             path = tuple(name for tag, names in self.open if tag not in INLINE for name in names)
-            self.blocks.append((path, text, min(self.linked / len(text), 1.0)))
+            self.blocks.append((path + tuple(sorted(self.closed)), text, min(self.linked / len(text), 1.0)))
+            self.closed = set()
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -62,25 +67,40 @@ class Blocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        if tag in SIBLINGS and any(t == tag for t, _ in self.open[-6:]):
+        if tag in SIBLINGS and self.counts[tag] and self._ends_sibling(tag):
             self.handle_endtag(tag)
         described = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role", "itemprop"))
         self.open.append((tag, (tag, *("." + w for w in re.findall(r"[a-z]+", described.lower())))))
+        self.counts[tag] += 1
         self.unseen += tag in UNSEEN
 
+    def _ends_sibling(self, tag: str) -> bool:
+        """Whether an open element of this kind ends here; a paragraph does if only inline elements follow it."""
+        between = SIBLINGS[tag]
+        for t, _ in reversed(self.open):
+            if t == tag:
+                return True
+            if t not in INLINE if between is None else t in between:
+                return False
+        return False
+
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.unseen -= sum(t in UNSEEN for t, _ in self.open[i:])
-                del self.open[i:]
-                break
+        if not self.counts[tag]:
+            return
+        ended = ""
+        while ended != tag:
+            ended, _ = self.open.pop()
+            self.counts[ended] -= 1
+            self.unseen -= ended in UNSEEN
+            if ended not in INLINE:
+                self.closed.add("/" + ended)
 
     def handle_data(self, data):
         if not self.unseen:
             self.text.append(data)
-            if any(t == "a" for t, _ in self.open[-3:]):
+            if self.counts["a"]:
                 self.linked += len(data.strip())
 
 
@@ -96,10 +116,11 @@ def features(blocks: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
         for name in path:
             row[_place(name, PATHS)] = 1
         words = text.split()
-        for word in words[:12]:
-            row[PATHS + crc32(word.lower().encode()) % WORDS] += 0.2
+        for word in words:
+            row[PATHS + crc32(word.lower().encode()) % WORDS] += 1 / len(words)
+        depth = sum(not name.startswith("/") for name in path)
         stops = sum(text.count(c) for c in ".!?")
-        row[-COUNTS:] = np.log1p(len(words)) / 4, linked, min(stops, 5) / 5, text[-1] in ".!?", len(path) / 10, 1
+        row[-COUNTS:] = np.log1p(len(words)) / 4, linked, min(stops, 5) / 5, text[-1] in ".!?", depth / 10, 1
     return out
 
 
@@ -183,6 +204,12 @@ ASIDES = {
     "footer": ["<footer>{}</footer>", '<div class="footer">{}</div>', '<div id="footer"><p>{}</p><ul><li>{}</li></ul></div>', '<footer class="site-footer bottom"><p>{}</p></footer>'],
 }
 ARTICLES = ["<article>{}</article>", "<main>{}</main>", '<main><article class="post">{}</article></main>', '<div class="content">{}</div>', '<div id="main"><div class="article entry">{}</div></div>', '<section class="story body">{}</section>', "<div>{}</div>"]
+#: Pages laid out with tables: what stands before the article, beside it on either side, and after it.
+TABLE_LAYOUTS = [
+    "<table><tr><td colspan=2>{before}</td></tr><tr><td>{left}</td><td>{body}</td></tr><tr><td colspan=2>{after}</td></tr></table>",
+    '<table width="100%"><tr><td>{before}</td></tr></table><table><tr><td>{left}</td><td>{body}</td><td>{right}</td></tr></table><table><tr><td>{after}</td></tr></table>',
+    "<center><table><tbody><tr><td>{before}<td>{left}<tr><td>{body}<td>{right}<tr><td>{after}</table></center>",
+]
 MARK = "qqmain"
 
 
@@ -196,6 +223,33 @@ def made_up_pages(count: int, seed: int = 3) -> list[tuple[list, list[int]]]:
         words = [word() for _ in range(n)]
         return " ".join(w + rng.choice([".", ",", "", "", "", "", ""]) for w in words).capitalize() + rng.choice([".", ".", ".", ""])
 
+    def piece() -> str:
+        """A part of an article."""
+        text, form = MARK + prose(rng.choice([1, 4, 10, 40, 90])), rng.random()
+        if form < 0.5:
+            return f"<p>{text}</p>"
+        if form < 0.6:
+            return f'<p>{text} <a href="/">{prose(rng.randint(1, 3))}</a> {prose(rng.choice([3, 20]))}</p>'
+        if form < 0.68:
+            return f"<p><b>{text}<br>"
+        if form < 0.78:
+            return rng.choice(["<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>"]).format(text)
+        if form < 0.85:
+            return f"<ul><li>{text}</li><li>{MARK}{prose(5)}</li></ul>"
+        if form < 0.9:
+            return rng.choice(["<blockquote>{}</blockquote>", "<pre>{}</pre>", "<figure><img><figcaption>{}</figcaption></figure>", "<div>{}</div>"]).format(text)
+        cell = lambda tag: f"<{tag}>{MARK}{rng.choice([word(), str(rng.randint(1, 9999)), prose(3)])}</{tag}>"
+        columns = rng.randint(2, 4)
+        rows = ["<tr>" + "".join(cell("td" if n else "th") for _ in range(columns)) + "</tr>" for n in range(rng.randint(2, 6))]
+        return f"<table>{''.join(rows)}</table>"
+
+    def bare(kind: str) -> str:
+        """What is not the article, without telling names, as in table cells."""
+        if kind == "links":
+            links = [f'<a href="/">{prose(rng.randint(1, 4))}</a>' for _ in range(rng.randint(2, 9))]
+            return rng.choice([" | ", "<br>", " "]).join(links) if rng.random() < 0.6 else "".join(f"<p>{a}</p>" for a in links)
+        return rng.choice(["<b>{}</b>", "<font size=1>{}</font>", "<h1>{}</h1>", "{}", "<img>{}"]).format(prose(rng.randint(1, 9)))
+
     def aside(kind: str) -> str:
         form = rng.choice(ASIDES[kind])
         links = kind == "menu" or rng.random() < 0.3
@@ -205,8 +259,7 @@ def made_up_pages(count: int, seed: int = 3) -> list[tuple[list, list[int]]]:
     for _ in range(count):
         parts = []
         for _ in range(rng.randint(1, 12)):
-            text, form = MARK + prose(rng.choice([1, 4, 10, 40, 90])), rng.random()
-            parts.append(f"<p>{text}</p>" if form < 0.7 else f"<p><b>{text}<br>" if form < 0.8 else f"<h2>{text}</h2>" if form < 0.9 else f"<ul><li>{text}</li><li>{MARK}{prose(5)}</li></ul>")
+            parts.append(piece())
             if rng.random() < 0.06:
                 parts.append(aside(rng.choice(["advert", "notice", "form"])))
         title = MARK + prose(rng.randint(2, 9))
@@ -214,7 +267,13 @@ def made_up_pages(count: int, seed: int = 3) -> list[tuple[list, list[int]]]:
         before = [aside(k) for k in ("menu", "header", "notice", "advert", "sidebar", "form") if rng.random() < 0.4]
         after = [aside(k) for k in ("sidebar", "comments", "advert", "form", "notice", "menu") if rng.random() < 0.3] + [aside("footer")] * (rng.random() < 0.8)
         rng.shuffle(before)
-        html = f"<html><head><title>{prose(5)}</title></head><body>{''.join(before)}{body}{''.join(after)}</body></html>"
+        page = "".join([*before, body, *after])
+        if rng.random() < 0.25:
+            inner = f"<h1>{title}</h1>" * (rng.random() < 0.8) + "".join(parts)
+            some = lambda *kinds: "".join(bare(k) for k in kinds if rng.random() < 0.8)
+            cells = {"before": some("words", "links"), "left": some("links"), "right": some("links", "words"), "after": some("links", "words")}
+            page = rng.choice(TABLE_LAYOUTS).format(body=inner, **cells)
+        html = f"<html><head><title>{prose(5)}</title></head><body>{page}</body></html>"
         blocks = Blocks(html).blocks
         labels = [int(MARK in text.lower()) for _, text, _ in blocks]
         pages.append(([(path, re.sub(MARK, "", text, flags=re.I) or "x", linked) for path, text, linked in blocks], labels))
