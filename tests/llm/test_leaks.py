@@ -51,6 +51,21 @@ def test_names_of_other_lengths(spark):
     assert got[1, 1].matched_words == got[1, 1].item_words
 
 
+def test_number_words_and_short_questions(spark):
+    # Questions made up for the test.
+    cows = "a farmer has seven cows and buys four more cows at the market, so how many cows are there now"
+    short = "Who painted the ceiling of this chapel?"
+    documents = [
+        (1, cows.replace("seven", "nine").replace("four", "12")),
+        (2, "Quiz night. who painted the ceiling, of THIS chapel? Nobody knew."),
+        (3, "Who painted the ceiling of this church?"),
+        (4, "Somebody painted seven cows."),
+    ]
+    got = found(spark, documents, [(1, cows), (2, short), (3, "seven cows"), (4, "Nobody knew")])
+    assert set(got) == {(1, 1), (2, 2)}
+    assert got[1, 1].reworded and got[2, 2].at == 2 and got[2, 2].matched_words == 7
+
+
 def test_part_of_a_question(spark):
     words = PLAIN.split()
     got = found(spark, [(1, " ".join(words[:13])), (2, " ".join(words[:12])), (3, "so " + " ".join(words[2:]) + " end")], [(1, PLAIN)])
