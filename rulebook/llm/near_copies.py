@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rulebook.llm.hashing import ODD, mixed
-from rulebook.llm.staging import map_slices, saved, slices
+from rulebook.llm.staging import join_groups, map_slices, saved, slices
 from rulebook.operators.components import connected_components
 
 #: Words in a shingle, shingles in a sketch, and sketches. Texts at similarity 0.8 miss each other once in 100,000 pairs.
@@ -38,6 +38,8 @@ SIMILARITY = 0.8
 SMALL = 16
 #: Counters of how common a shingle is. Shingles that share one only make the search slower.
 COUNTERS = 1 << 20
+#: Shingles that a task keeps while it compares texts.
+HELD = 1 << 22
 SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD)
 
 
@@ -102,13 +104,24 @@ def _sketched() -> object:
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs of a batch whose texts are similar."""
-    last, shingles = None, None
+    # A text is in many pairs, so its shingles are kept for a while.
+    held: dict[int, np.ndarray] = {}
+    size = 0
+
+    def shingles(text: str) -> np.ndarray:
+        nonlocal size
+        name = xxh64_intdigest(text)
+        if name not in held:
+            if size > HELD:
+                held.clear()
+                size = 0
+            held[name] = labelled_shingles(text)
+            size += len(held[name])
+        return held[name]
+
     for part in slices(batches, "text_a"):
-        keep = []
-        for b, text_a, text_b in zip(*(part.column(c).to_pylist() for c in ("b", "text_a", "text_b"))):
-            if b != last or shingles is None:
-                last, shingles = b, labelled_shingles(text_b)
-            keep.append(aligned_similarity(labelled_shingles(text_a), shingles) >= SIMILARITY)
+        pairs = zip(*(part.column(c).to_pylist() for c in ("text_a", "text_b")))
+        keep = [aligned_similarity(shingles(a), shingles(b)) >= SIMILARITY for a, b in pairs]
         yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -202,8 +215,9 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     digested = texts.select("doc_id", F.md5("text").alias("digest"), "text")
     sketched = saved(map_slices(digested, "text", _sketched, "doc_id long, digest string, length long, keys array<long>"), "sketches")
-    first = sketched.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    distinct = sketched.join(first, "digest").where("doc_id = first").dropDuplicates(["digest"])
+    # Copies of a text have equal sketches, so they are combined before they are shuffled.
+    equal = sketched.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("length", "keys")])
+    distinct = saved(equal, "distinct_texts")
     open_ = _candidates(distinct)
     # The ids grow with the corpus, so they are never sent to every task.
     wanted = saved(texts.join(open_.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "candidate_texts")
@@ -221,5 +235,5 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     rest = saved(rest, "open_pairs")
     links = links.union(_verified(rest, wanted))
     classes = connected_components(links, "a", "b")
-    named = sketched.join(first, "digest").join(classes, F.col("first") == F.col("node"), "left")
-    return named.select("doc_id", F.coalesce("component", "first").alias("class_id"))
+    named = distinct.join(classes, F.col("doc_id") == F.col("node"), "left").select("digest", "n", F.coalesce("component", "doc_id").alias("class_id"))
+    return join_groups(sketched.select("doc_id", "digest"), saved(named, "text_classes"), "digest", "doc_id").drop("digest")

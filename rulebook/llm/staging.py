@@ -7,9 +7,13 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rulebook.sinks.tables import new_run_folder
 
+#: A group is large if it holds at least this part of all rows, so no more than this many are.
+LARGE_GROUPS = 1000
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the cluster's shared folder and read it back.
@@ -45,3 +49,21 @@ def map_slices(df: DataFrame, text: str, of_slice: Callable[[], Callable[[pa.Rec
             yield function(part)
 
     return df.mapInArrow(run, schema)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Add to each row the values of its group, where one group may hold a large part of all rows.
+
+    ``groups`` has a row for each string ``key``, with the number ``n`` of its
+    rows, and should be a written table. The values of large groups are sent to
+    every task and their rows dealt by ``row_id``, so they do not meet in one task.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    names = [c for c in groups.columns if c not in (key, "n")]
+    values = F.struct(*names)
+    large = groups.where(F.col("n") * LARGE_GROUPS >= total).select(key, values.alias("_large"))
+    dealt = F.when(F.col("_large").isNull(), F.col(key)).otherwise(F.concat(F.lit("row "), F.col(row_id).cast("string")))
+    met = rows.join(F.broadcast(large), key, "left").withColumn("_dealt", dealt)
+    met = met.join(groups.select(F.col(key).alias("_dealt"), values.alias("_other")), "_dealt", "left")
+    found = F.coalesce("_large", "_other")
+    return met.select(*rows.columns, *[found[c].alias(c) for c in names])
