@@ -25,7 +25,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulebook.llm.staging import saved, slices
+from rulebook.llm.staging import join_groups, saved, slices
 from rulebook.sinks.tables import new_run_folder
 
 #: Captures in an index block.
@@ -115,8 +115,8 @@ def write_archives(pages: DataFrame) -> DataFrame:
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")).where("page_id is not null")
     html = html.withColumn("digest", F.sha1("html"))
-    holders = html.groupBy("digest").agg(F.max("page_id").alias("holder"))
-    held = html.join(holders, "digest")
+    holders = saved(html.groupBy("digest").agg(F.count("*").alias("n"), F.max("page_id").alias("holder")), "payload_holders")
+    held = join_groups(html, holders, "digest", "page_id")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, name, at = None, None, 0
