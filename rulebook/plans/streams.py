@@ -18,7 +18,7 @@ from rulebook.sinks.tables import job_folder
 from rulebook.sources.tables import file_version
 from rulebook.streaming import jobs
 from rulebook.streaming.merge import current_rows
-from rulebook.streaming.sources import read_feed_stream, read_landed_table_stream, use_rocksdb_state
+from rulebook.streaming.sources import read_feed_stream, read_landed_table_stream, table_pattern, use_rocksdb_state
 
 FEED_FILE = "script_changes.parquet"
 FILES_FILE = "script_files.parquet"
@@ -29,7 +29,7 @@ def stream_folder(spark: SparkSession, job: str, tables_dir: str, file: str) ->
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_feed_stream(spark, tables_dir, glob=FEED_FILE)
+    return read_feed_stream(spark, table_pattern(tables_dir, FEED_FILE), glob="*")
 
 
 def _scripts(spark: SparkSession, tables_dir: str) -> DataFrame:

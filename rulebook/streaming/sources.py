@@ -64,6 +64,14 @@ def read_table_stream(
     return reader.parquet(folder)
 
 
+def table_pattern(tables_dir: str, file: str) -> str:
+    """Where a stream finds the table ``file`` in ``tables_dir``, be it one Parquet file or a folder of them.
+
+    A file stream takes a single file only as the match of a pattern, so the name is given as one.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{file}}}"
+
+
 def read_feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed as a stream: files of change rows landing in ``folder``."""
     return read_table_stream(spark, folder, FEED_SCHEMA, glob, max_files_per_trigger)

@@ -25,6 +25,19 @@ def same(a, b):
     return left == 0 and right == 0 and a.count() == b.count()
 
 
+@pytest.fixture(scope="module")
+def parted_tables(spark, small_tables):
+    """The smallest table set with every table of the streams as a folder of several files."""
+    folder = tempfile.mkdtemp()
+    for name in ("scripts", "script_changes", "script_files"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_stream_hourly_counts_of_a_table_in_parts(spark, small_tables, parted_tables):
+    assert same(streams.stream_change_counts_hourly(spark, parted_tables), streams.stream_change_counts_hourly(spark, small_tables))
+
+
 def test_stream_dedupe_equals_batch(spark, any_tables):
     assert same(streams.stream_dedupe_change_feed(spark, any_tables), feed.dedupe_change_feed(spark, any_tables))
 
