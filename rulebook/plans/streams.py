@@ -81,7 +81,7 @@ def stream_catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = stream_folder(spark, "stream_landed_files", tables_dir, FILES_FILE)
-    files = read_landed_table_stream(spark, tables_dir, glob=FILES_FILE)
+    files = read_landed_table_stream(spark, table_pattern(tables_dir, FILES_FILE), glob="*")
     jobs.landed_files_stream(files, f"{root}/stats", f"{root}/checkpoint").awaitTermination()
     return (
         current_rows(spark, f"{root}/stats")
