@@ -38,6 +38,10 @@ def test_stream_hourly_counts_of_a_table_in_parts(spark, small_tables, parted_ta
     assert same(streams.stream_change_counts_hourly(spark, parted_tables), streams.stream_change_counts_hourly(spark, small_tables))
 
 
+def test_stream_dedupe_of_a_table_in_parts(spark, small_tables, parted_tables):
+    assert same(streams.stream_dedupe_change_feed(spark, parted_tables), feed.dedupe_change_feed(spark, small_tables))
+
+
 def test_stream_landed_files_of_a_table_in_parts(spark, small_tables, parted_tables):
     assert same(streams.stream_landed_files(spark, parted_tables), streams.stream_landed_files(spark, small_tables))
 
