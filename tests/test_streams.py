@@ -42,6 +42,10 @@ def test_stream_dedupe_of_a_table_in_parts(spark, small_tables, parted_tables):
     assert same(streams.stream_dedupe_change_feed(spark, parted_tables), feed.dedupe_change_feed(spark, small_tables))
 
 
+def test_stream_findings_of_a_table_in_parts(spark, small_tables, parted_tables):
+    assert same(streams.stream_findings_per_change(spark, parted_tables), streams.stream_findings_per_change(spark, small_tables))
+
+
 def test_stream_landed_files_of_a_table_in_parts(spark, small_tables, parted_tables):
     assert same(streams.stream_landed_files(spark, parted_tables), streams.stream_landed_files(spark, small_tables))
 
