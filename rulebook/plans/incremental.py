@@ -32,15 +32,14 @@ def last_watermark(runs: DataFrame):
 def touched_repairs(scripts: DataFrame, changes: DataFrame, runs: DataFrame, fix_deadlines: bool = True) -> DataFrame:
     """Per script touched after the last good watermark: deleted flag and repaired text.
 
-    Only touched scripts are merged and parsed: the feed and the corpus are
-    semi-joined to the touched ids before the latest version is chosen.
+    Only touched scripts are parsed. The latest version is chosen first, which
+    combines a script's changes where they are read, so the many changes of
+    one script never meet in one task.
     """
     w = last_watermark(runs)
     recent = changes.where(w.isNull() | (F.col("received_at") > w))
     touched = recent.select("script_id").distinct()
-    base = scripts.join(touched, "script_id", "left_semi")
-    history = changes.join(touched, "script_id", "left_semi")
-    current = feed.apply_changes(base, history)
+    current = feed.apply_changes(scripts, changes).join(touched, "script_id", "left_semi")
     repaired = repair.repair_rules(extract.parse_scripts(current.select("script_id", "text")), fix_deadlines=fix_deadlines)
     texts = repaired.select("script_id", F.col("repaired_text"))
     return touched.join(texts, "script_id", "left").select(

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from rulebook.plans import feed as jobs
-from rulebook.plans import landing
+from rulebook.plans import incremental, landing
 
 INSTANT = pd.Timestamp("2026-04-01 00:00:00")
 
@@ -407,3 +407,17 @@ def test_days_are_utc_in_any_session_time_zone(spark, any_tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert after == before
+
+
+def test_touched_scripts_are_chosen_after_their_changes_are_combined(spark, small_tables):
+    """Joining single changes by script would gather a busy script's whole history in one task."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        repairs = incremental.touched_repairs(*(read(spark, small_tables) for read in (jobs.read_scripts, jobs.read_changes, jobs.read_runs)))
+        plan = repairs._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert plan.count("LeftSemi") == 1
+    assert "max_by" in plan[plan.index("LeftSemi") :]
