@@ -93,7 +93,7 @@ def catalog_documents(catalogued: DataFrame) -> DataFrame:
     """One CSV document per script: a header of its catalog keys, one line per rule.
 
     Cells are quoted with '"' doubled inside, so line feeds survive. Built in
-    the script's row; writing it partitioned by script gives one file each.
+    the script's row; each is then written to a file of its own.
     """
 
     def quote(c):

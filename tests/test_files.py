@@ -24,3 +24,11 @@ def test_many_scripts_share_folders(spark):
     scripts = spark.range(600).selectExpr("cast(id as string) AS script_id", "'x' AS text")
     folder = files.write_scripts_as_files(scripts, tempfile.mkdtemp())
     assert len([p for p in Path(folder).rglob("*") if p.is_dir()]) <= files.FOLDERS
+
+
+def test_workbooks_share_folders_and_come_back(spark):
+    books = spark.range(600).selectExpr("cast(id as string) AS script_id", "concat('\"a\"\n', id) AS csv")
+    root = tempfile.mkdtemp()
+    folder = files.write_catalog_workbooks(books, root)
+    assert len([p for p in Path(folder).rglob("*") if p.is_dir()]) <= files.FOLDERS
+    assert sorted(files.read_catalog_workbooks(spark, root).collect()) == sorted(books.collect())
