@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 import re
 from collections import defaultdict
 
@@ -9,6 +11,7 @@ import brute
 import pandas as pd
 import pytest
 from helpers import corpus, one_rule
+from pyspark.sql import functions as F
 
 from rulebook.operators import classify, extract, similarity
 from rulebook.plans import corpus as jobs
@@ -91,6 +94,36 @@ def test_hot_tokens_are_split_exactly(spark):
     assert deeper == expected
 
 
+def test_sets_of_all_sizes_match_all_pairs(spark):
+    # Made-up sets: each family varies one set by up to a tenth of its tokens.
+    rng = random.Random(5)
+    sets = {}
+    for size in (3, 4, 5, 9, 17, 22, 31, 32, 33, 40, 47, 64, 90):
+        base = [f"f{size}_{i}" if i % 3 else f"w{i}" for i in range(size)]
+        for _ in range(12):
+            kept = rng.sample(base, size - rng.randint(0, size // 10 + 1))
+            tokens = tuple(sorted({*kept, *(f"x{rng.randint(0, 3)}" for _ in range(rng.randint(0, size // 10 + 1)))}))
+            sets.setdefault(tokens, f"g{len(sets):03d}")
+    table = spark.createDataFrame([(sig, list(tokens)) for tokens, sig in sets.items()], "sig string, tokens array<string>")
+    sim = lambda a, b: len({*a} & {*b}) / len({*a} | {*b})
+    expected = sorted((min(x, y), max(x, y), sim(a, b)) for (a, x), (b, y) in itertools.combinations(sets.items(), 2) if sim(a, b) >= 0.8)
+    assert len(expected) > 100
+    assert sorted(map(tuple, similarity.similar_token_sets(table, 0.8).collect())) == expected
+    assert sorted(map(tuple, similarity.similar_token_sets(table, 0.8, hot_group=2).collect())) == expected
+
+
+def test_few_sets_are_compared(spark):
+    # Made-up rules that all use the same few columns, codes and keywords.
+    rng = random.Random(7)
+    words = ["select", "from", "where", "and", "as", "t", "data_dt", "rule_code"]
+    sets = {tuple(sorted({*words, f"table{rng.randint(0, 99)}", f"code{rng.randint(0, 9)}", *rng.sample([f"c{i}" for i in range(12)], 5)})) for _ in range(4000)}
+    table = spark.createDataFrame([(f"g{i}", list(s)) for i, s in enumerate(sets)], "sig string, tokens array<string>")
+    keys = similarity.join_keys(table, 0.8, hot_group=40, max_depth=8)
+    sides = keys.groupBy("key").agg(F.count_if(F.expr("own <= partner")).alias("a"), F.count_if(F.expr("own >= partner")).alias("b"))
+    compared = sides.agg(F.sum(F.col("a") * F.col("b"))).first()[0]
+    assert compared < len(sets) ** 2 / 20
+
+
 def test_clone_families_match_union_find(spark, any_tables):
     scripts = pd.read_parquet(f"{any_tables}/scripts.parquet")
     parent = {}
