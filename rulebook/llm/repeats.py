@@ -13,7 +13,7 @@ by digit, whether others have them, and gets one or two bits for each.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -31,18 +31,27 @@ BLOCK = 2_000_000
 #: Blocks for each group of keys that are compared in one task.
 BLOCKS_PER_GROUP = 8
 GRAM = 20
+#: Places of a block, or keys of a group, that are worked on at once, a power of two. Only results are held for all of them.
+STRETCH = 1 << 16
 LOW = np.uint64(0xFFFFFFFF)
 ASKED = "phase int, part long, block long, keys binary, marks binary, docs binary"
 TOLD = "phase int, part long, block long, bits binary, more binary"
 
 
 @cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse, modulo 2**64."""
-    base = 0xD1342543DE82EF95
-    up, down = (np.full(size, x, np.uint64) for x in (base, pow(base, -1, 2**64)))
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+def _powers(inverse: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number or its inverse, modulo 2**64: the first ones, and those with exponents that ``STRETCH`` divides."""
+    base = pow(0xD1342543DE82EF95, -1 if inverse else 1, 2**64)
+    found = []
+    for x in (base, pow(base, STRETCH, 2**64)):
+        powers = np.full(STRETCH, x, np.uint64)
+        powers[0] = 1
+        found.append(np.cumprod(powers, dtype=np.uint64))
+    return found[0], found[1]
+
+
+def _stretches(size: int) -> Iterator[slice]:
+    return (slice(a, min(a + STRETCH, size)) for a in range(0, size, STRETCH))
 
 
 def _slid(x: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
@@ -70,22 +79,36 @@ class Block:
             return
         lengths = np.diff(self.ends, prepend=0)
         self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
-        self.up, self.down = _powers(1 << (self.size + 1).bit_length())
         values = mixed(np.arange(1, 257, dtype=np.uint64) * ODD)
         self.sums = np.zeros(self.size + 1, np.uint64)
-        np.cumsum(values[self.bytes] * self.up[: self.size], out=self.sums[1:])
-        grams = mixed((self.sums[GRAM:] - self.sums[:-GRAM]) * self.down[: self.size - GRAM + 1])
-        rank = (grams >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        least = _slid(rank, width - GRAM + 1, np.minimum)
+        first, far = _powers(inverse=False)
+        for i, part in enumerate(_stretches(self.size)):
+            terms = values[self.bytes[part]] * first[: part.stop - part.start] * far[i]
+            np.cumsum(terms, out=terms)
+            np.add(terms, self.sums[part.start], out=self.sums[part.start + 1 : part.stop + 1])
         self.whole = self.doc[: self.size - width + 1] == self.doc[width - 1 :]
-        least[~self.whole] = 0
-        reach = width - GRAM
-        around = _slid(np.pad(least, reach), reach + 1, np.maximum)
-        self.at = np.flatnonzero(rank == around)
-        self.gram = grams[self.at]
+        self.at = np.concatenate([self._chosen(part.start, part.stop) for part in _stretches(self.size - GRAM + 1)])
+        self.gram = self.hashes(self.at, self.at + GRAM)
+
+    def _chosen(self, start: int, end: int) -> np.ndarray:
+        """Grams from ``start`` to ``end`` that are the least of a whole window."""
+        reach = self.width - GRAM
+        low, high = max(start - reach, 0), min(end + reach, self.size - GRAM + 1)
+        at = np.arange(low, high)
+        rank = (self.hashes(at, at + GRAM) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        least = _slid(rank, reach + 1, np.minimum)
+        least[~self.whole[low : high - reach]] = 0
+        around = _slid(np.pad(least, (low - start + reach, end - high + reach)), reach + 1, np.maximum)
+        return start + np.flatnonzero(rank[start - low : end - low] == around)
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * self.down[start])
+        """Hashes of the bytes from each start to its end."""
+        found = np.empty(len(start), np.uint64)
+        first, far = _powers(inverse=True)
+        for part in _stretches(len(start)):
+            a, b = start[part], end[part]
+            found[part] = mixed((self.sums[b] - self.sums[a]) * first[a & (STRETCH - 1)] * far[a // STRETCH])
+        return found
 
     def contexts(self, at: np.ndarray) -> np.ndarray:
         """Hashes of all bytes that a window around each gram can hold, and of the gram's place in them."""
@@ -100,7 +123,7 @@ class Block:
         change = np.zeros(self.size + 2, np.int32)
         np.add.at(change, np.maximum(at + GRAM - self.width, 0), 1)
         np.add.at(change, at + 1, -1)
-        held = np.cumsum(change)[: self.size - self.width + 1] > 0
+        held = np.cumsum(change, out=change)[: self.size - self.width + 1] > 0
         return np.flatnonzero(held & self.whole)
 
 
@@ -196,7 +219,7 @@ class Sort:
             starts = np.union1d(known, open_[bits[place, 0] | (docs > first[place])])
             np.add.at(change, starts, 1)
             np.add.at(change, starts + block.width, -1)
-        gone = np.cumsum(change)[: block.size] > 0
+        gone = np.cumsum(change, out=change)[: block.size] > 0
         for doc_id, a, b in zip(block.doc_ids.tolist(), [0, *block.ends[:-1].tolist()], block.ends.tolist()):
             out = gone[a:b]
             left = block.bytes[a:b][~out].tobytes()
@@ -225,30 +248,47 @@ def _compare(table: pa.Table) -> pa.Table:
     """
     phase, part = table.column("phase")[0].as_py(), table.column("part")[0].as_py()
     blocks = table.column("block").to_pylist()
-    read = lambda name, kind: [np.frombuffer(b, kind) for b in table.column(name).to_pylist()]
+    read = lambda name, kind: [np.frombuffer(b.as_buffer(), kind) for b in table.column(name)]
     keys = read("keys", np.uint32 if phase == 1 else np.uint64)
-    ends = np.cumsum([len(k) for k in keys])[:-1]
-    every = np.concatenate(keys)
-    more = np.zeros(len(every), bool)
-    if phase == 1:
-        _, place, counts = np.unique(every, return_inverse=True, return_counts=True)
-        told = counts[place] > 1
-    else:
-        docs = np.concatenate(read("docs", np.int64))
-        _, place = np.unique(every, return_inverse=True)
-        first = np.full(place.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(first, place, docs)
-        told = first[place] < docs
-        if phase == 2:
-            grams, gram = np.unique(np.concatenate(read("marks", np.uint64)), return_inverse=True)
-            low, high = np.full(len(grams), len(every)), np.full(len(grams), -1)
-            np.minimum.at(low, gram, place)
-            np.maximum.at(high, gram, place)
-            more = (low < high)[gram]
-    packed = lambda bits: [np.packbits(b).tobytes() for b in np.split(bits, ends)]
+    told = _met(keys, None if phase == 1 else read("docs", np.int64))
+    more = [np.zeros(len(k), bool) for k in keys]
+    if phase == 2:
+        every = np.concatenate(keys)
+        grams, gram = np.unique(np.concatenate(read("marks", np.uint64)), return_inverse=True)
+        low, high = np.full(len(grams), np.iinfo(np.uint64).max), np.zeros(len(grams), np.uint64)
+        np.minimum.at(low, gram, every)
+        np.maximum.at(high, gram, every)
+        more = np.split((low < high)[gram], np.cumsum([len(k) for k in keys])[:-1])
+    packed = lambda bits: [np.packbits(b).tobytes() for b in bits]
     return _table(list(zip([phase] * len(blocks), [part] * len(blocks), blocks, packed(told), packed(more))), TOLD)
 
 
+def _met(keys: list[np.ndarray], docs: list[np.ndarray] | None) -> list[np.ndarray]:
+    """Whether each block's keys are met in another block or, given ``docs``, in a lesser document.
+
+    The keys of a block are distinct and ascend, so that one range of keys
+    after another can be compared over all blocks.
+    """
+    told = [np.zeros(len(k), bool) for k in keys]
+    longest = max(keys, key=len)
+    ranges = sum(map(len, keys)) // STRETCH + 1
+    cuts = longest[np.arange(1, ranges) * len(longest) // ranges]
+    edges = [[0, *np.searchsorted(k, cuts).tolist(), len(k)] for k in keys]
+    for i in range(ranges):
+        parts = [slice(e[i], e[i + 1]) for e in edges]
+        _, place, counts = np.unique(np.concatenate([k[p] for k, p in zip(keys, parts)]), return_inverse=True, return_counts=True)
+        if docs is None:
+            found = counts[place] > 1
+        else:
+            held = np.concatenate([d[p] for d, p in zip(docs, parts)])
+            first = np.full(len(counts), np.iinfo(np.int64).max)
+            np.minimum.at(first, place, held)
+            found = first[place] < held
+        for t, p, bits in zip(told, parts, np.split(found, np.cumsum([p.stop - p.start for p in parts])[:-1])):
+            t[p] = bits
+    return told
+
+
 def _with_answers(blocks: DataFrame, told: DataFrame, step: Callable[[Sort], pa.Table], schema: str | StructType, width: int, parts: int) -> DataFrame:
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         # Every answer belongs to a block that asked, so no block is missing here.

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rulebook.llm import repeats
@@ -72,3 +75,23 @@ def test_whole_characters_and_no_rows(spark):
     left = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(df, whole_characters=True).collect()}
     assert left == {1: shared, 2: "", 3: ""} or left[2] in ("ü", "")
     assert repeats.remove_repeats(df.limit(0)).collect() == []
+
+
+def most_held(run) -> int:
+    """Greatest number of bytes that numpy and Python held at once for a call."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_of_a_block_and_of_a_comparison():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(97, 123, 20_000, np.uint8).tobytes().decode() for _ in range(100)]
+    table = pa.table({"doc_id": pa.array(range(100), pa.int64()), "text": texts})
+    assert most_held(lambda: repeats.Block(table, 50)) < 25 * 2_000_000
+    keys = [np.unique(rng.integers(0, 1 << 62, 20_000).astype(np.uint64)) for _ in range(150)]
+    asked = repeats._table([(3, 0, i, k.tobytes(), b"", np.full(len(k), i).tobytes()) for i, k in enumerate(keys)], repeats.ASKED)
+    assert most_held(lambda: repeats._compare(asked)) < asked.nbytes / 2
