@@ -37,6 +37,8 @@ STEP = 512
 HELD = 16 << 20
 #: White space that no token of the accepted files reaches across.
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: A control character that stands between words encoded together, and how many those are.
+MARK, TOGETHER = b"\x01", 256
 
 LEVELS = "levels array<struct<bytes: binary, more: binary, counts: binary>>"
 SEGMENTS = f"part int, start long, doc_ids array<long>, ends array<long>, {LEVELS}"
@@ -81,6 +83,7 @@ class WordEncoder:
     def __init__(self, spec_text: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = pretokenizer(spec_text).library
+        self.mark_ids = self.library.encode(MARK.decode(), add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
@@ -94,18 +97,40 @@ class WordEncoder:
             self.forget()
         new = [w for w in words if w not in self.places]
         if new:
-            found = [e.ids for e in self.library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+            ids, sizes = self.encode_words(new)
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            self.starts = np.append(self.starts, np.cumsum([len(ids) for ids in found]) + len(self.ids))
-            self.ids = np.concatenate([self.ids, *(np.array(ids, np.int32) for ids in found)])
+            self.starts = np.append(self.starts, np.cumsum(sizes) + len(self.ids))
+            self.ids = np.append(self.ids, ids)
             self.size += sum(map(len, new))
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words one after another, and how many each has.
+
+        Many words are encoded as one text, which takes far less time than each
+        alone. The mark between them tells where a word ends; words that hold it
+        themselves are encoded alone, with those around them.
+        """
+        groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        texts = [(b" %b " % MARK).join([*group, b""]).decode() for group in groups]
+        ids, sizes = [], []
+        for group, text, encoded in zip(groups, texts, self.library.encode_batch_fast(texts, add_special_tokens=False)):
+            found = np.array(encoded.ids, np.int32)
+            if len(self.mark_ids) == 1 and text.count(MARK.decode()) == len(group):
+                marks = found == self.mark_ids[0]
+                ids.append(found[~marks])
+                sizes.append(np.diff(np.flatnonzero(marks), prepend=-1) - 1)
+            else:
+                alone = [e.ids for e in self.library.encode_batch_fast([w.decode() for w in group], add_special_tokens=False)]
+                ids.append(np.array(sum(alone, []), np.int32))
+                sizes.append(np.array([len(found) for found in alone]))
+        return np.concatenate(ids), np.concatenate(sizes)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and how many each text has."""
         data, text_ends = utf8(texts)
         words, _, of_text = byte_runs(data, text_ends, ~SPACES[data])
-        places = self.learn(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        places = self.learn(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         starts, sizes = self.starts[places], self.starts[places + 1] - self.starts[places]
         stops = np.cumsum(sizes)
         ids = self.ids[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -54,3 +56,24 @@ def test_whole_tables(spark, any_tables):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{any_tables}/documents.parquet").collect()]
     want = [(i, at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for i, at, ids in expected(rows)]
     assert sorted(map(tuple, queries.document_token_files(spark, any_tables).collect())) == want
+
+
+def test_words_are_encoded_together():
+    encoder = token_files.WordEncoder(Path(PATH).read_text(encoding="utf-8"))
+    library, asked = encoder.library, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.library = Counting()
+    # Words made up for the test; some hold the character that is put between words, or marks that join letters.
+    words = [f"word{i}é" for i in range(1_000)] + ["a<|endoftext|>b", "́a", "漢字", "!?"]
+    for some, most in ((words, 4), (["\x01", "a\x01b", "!\x01", "plain"], 8)):
+        asked.clear()
+        ids, sizes = encoder.encode(pa.array([" ".join(some), "", "\n".join(some[:3])]))
+        alone = [library.encode(w, add_special_tokens=False).ids for w in some]
+        assert ids.tolist() == sum(alone, []) + sum(alone[:3], [])
+        assert sizes.tolist() == [sum(map(len, alone)), 0, sum(map(len, alone[:3]))]
+        assert len(asked) <= most
