@@ -32,6 +32,8 @@ TOLERATED = 0.25
 FITTED = 20_000
 #: Entries that traits are hashed to. This bounds all memory that the classifier takes.
 ENTRIES = 1 << 21
+#: Bits of the table that tells every task which documents can have labels, 8 MB however many labels there are.
+LABEL_BITS = 1 << 26
 #: Distinct words whose entries a task holds.
 HELD = 150_000
 WORD = re.compile(r"\w+")
@@ -144,11 +146,26 @@ def _telling(labelled: DataFrame) -> np.ndarray:
     return np.sort(counts.where(tells).select("entry").toArrow().column("entry").to_numpy())
 
 
+def possibly_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Leave out most documents without labels where they are read, so that their texts are not moved to a join.
+
+    Each label sets one bit, chosen by a hash of its ``doc_id``. A document with
+    labels always stays, another one only if it shares the bit of some label.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(LABEL_BITS)) + 1
+    stretch, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    table = labels.groupBy(stretch.alias("_stretch")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substr("_bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return documents.join(F.broadcast(table), (F.col("_stretch") == stretch) & (F.getbit(byte, (place % 8).cast("int")) == 1), "left_semi")
+
+
 def train(documents: DataFrame, labels: DataFrame) -> Classifier:
     """Fit the classifier on the labelled documents; rows without text or labels are left out."""
     marks = [(F.col(column) == bad).cast("int").alias(name) for name, (column, bad) in FAULTS.items()]
     marked = labels.select("doc_id", *marks).dropna().dropDuplicates(["doc_id"])
-    labelled = saved(documents.select("doc_id", "text").dropna().join(marked, "doc_id"), "labelled_documents")
+    texts = possibly_labelled(documents.select("doc_id", "text").dropna(), marked)
+    # There can be as many labels as documents, so they are not sent to every task.
+    labelled = saved(texts.join(marked.hint("merge"), "doc_id"), "labelled_documents")
     entries = _telling(labelled)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
