@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import regex
 from tokenizers import Tokenizer
@@ -40,14 +40,22 @@ class Pretokenizer:
         self.find = regex.compile(splits[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")).findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.library = Tokenizer.from_str(spec_text)
+        self.spec_text = spec_text
+        # Texts are cut without the vocabulary, which takes most of a tokenizer's memory.
+        model = {"type": "BPE", "vocab": {}, "merges": []}
+        self.rules = Tokenizer.from_str(json.dumps(spec | {"model": model, "added_tokens": []}))
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizer with its vocabulary, read when it is first asked for."""
+        return Tokenizer.from_str(self.spec_text)
 
     def words(self, text: str) -> list[str]:
         """Pre-tokens of a text without special tokens."""
         if not text.isascii():
             if UNSETTLED.search(text):
-                plain = self.library.normalizer.normalize_str(text)
-                return [plain[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(plain)]
+                plain = self.rules.normalizer.normalize_str(text)
+                return [plain[a:b] for _, (a, b) in self.rules.pre_tokenizer.pre_tokenize_str(plain)]
             # The library lowers each letter alone, so a capital sigma has one lower form.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self.find(text.lower())

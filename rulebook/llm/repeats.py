@@ -318,7 +318,8 @@ def remove_repeats(documents: DataFrame, width: int = 50, whole_characters: bool
     n = size // BLOCK + 1
     parts = n // BLOCKS_PER_GROUP + 1
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n))).repartition(max(n // 4, 1), "block").persist(StorageLevel.DISK_ONLY)
-    answers = texts.sparkSession.createDataFrame([], TOLD)
+    # Made from Arrow, it needs no Python workers beside those that hold the blocks.
+    answers = texts.sparkSession.createDataFrame(_table([], TOLD), TOLD)
     for phase in (1, 2, 3):
         asked = _with_answers(blocks.drop("row"), answers, lambda s, phase=phase: s.asked(phase), ASKED, width, parts)
         answers = answers.union(saved(asked.groupBy("part").applyInArrow(_compare, TOLD), "repeat_answers"))

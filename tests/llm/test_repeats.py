@@ -95,3 +95,9 @@ def test_memory_of_a_block_and_of_a_comparison():
     keys = [np.unique(rng.integers(0, 1 << 62, 20_000).astype(np.uint64)) for _ in range(150)]
     asked = repeats._table([(3, 0, i, k.tobytes(), b"", np.full(len(k), i).tobytes()) for i, k in enumerate(keys)], repeats.ASKED)
     assert most_held(lambda: repeats._compare(asked)) < asked.nbytes / 2
+
+
+def test_no_workers_beside_those_of_the_blocks(spark, small_tables):
+    left = repeats.remove_repeats(spark.read.parquet(f"{small_tables}/documents.parquet"))
+    # Rows made from a Python list are unpickled by workers of their own, which then stay in memory.
+    assert "ExistingRDD" not in left._jdf.queryExecution().executedPlan().toString()
