@@ -132,7 +132,7 @@ def rule_source_tables(parsed: DataFrame, fmt: ScriptFormat = DEFAULT_FORMAT) ->
 
 def rule_keys(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by ``keys``, a digest of each rule's SQL without its own code, in rule order."""
-    parsed = extract.parse_scripts(texts)
+    parsed = extract.codes_and_sql(texts)
     code = lambda r: F.coalesce(r["code"], F.lit(""))
     sql = lambda r: F.when(F.length(code(r)) > 0, F.replace(r["rule_sql"], code(r), F.lit(""))).otherwise(r["rule_sql"])
     keys = F.transform("rules", lambda r: F.unhex(F.md5(sql(r))))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import OPEN, CLOSE, corpus, one_rule
 
@@ -120,3 +123,16 @@ def test_history_equals_the_corpus_at_every_instant(spark, any_tables):
     got = jobs.rule_history(spark, any_tables).collect()
     assert len(got) == len(set(got))
     assert set(map(tuple, got)) == want
+
+
+def test_codes_and_sql_equal_the_full_parse(spark):
+    rng = random.Random(3)
+    pieces = [OPEN, CLOSE, OPEN, CLOSE, *["\n"] * 6, " ", "\t", "#", "# 规则代码: A1", "# 规则代码 :B2 ", "# k: v", "# no colon", "x", ":", ";", "/*", "*/", "UNION ALL", "\r\n", "\x85"]
+    # Texts made up for the test, most of them no proper scripts.
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(50))) for _ in range(3000)]
+    texts += [f"{OPEN}\n# 规则代码: A1\n more\n# a {CLOSE}\n {CLOSE} end\nselect 1\n{CLOSE}\n/* UNION ALL x */", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "script_id int, text string").repartition(4)
+    want = extract.parse_scripts(df).select("script_id", F.transform("rules", lambda r: F.struct(r["code"].alias("code"), r["rule_sql"].alias("rule_sql"))).alias("rules"))
+    found = extract.codes_and_sql(df)
+    assert found.columns == ["script_id", "rules"]
+    assert sorted(found.collect()) == sorted(want.collect())
